@@ -103,7 +103,8 @@ def high_risk_accounts(txns: DataFrame, min_count: int = 2) -> DataFrame:
     )
 
 
-INDICATOR_COLUMNS = [
+def indicator_columns() -> list:
+    return [
     F.col("account").alias("account_id"),
     "from_bank",
     "to_bank",
@@ -115,12 +116,12 @@ INDICATOR_COLUMNS = [
     "is_high_value_wire",
     F.col("is_laundering").alias("is_fraud"),
     F.col("timestamp").alias("txn_time"),
-]
+    ]
 
 
 def aml_risk_indicators(txns: DataFrame) -> DataFrame:
     """Every silver payment renamed as the detector's input row."""
-    return txns.select(*INDICATOR_COLUMNS)
+    return txns.select(*indicator_columns())
 
 
 def flagged_account_transactions(txns: DataFrame) -> DataFrame:
