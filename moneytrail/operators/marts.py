@@ -105,17 +105,17 @@ def high_risk_accounts(txns: DataFrame, min_count: int = 2) -> DataFrame:
 
 def indicator_columns() -> list:
     return [
-    F.col("account").alias("account_id"),
-    "from_bank",
-    "to_bank",
-    "payment_format",
-    F.col("amount_paid").alias("amount"),
-    "receiving_currency",
-    "payment_currency",
-    "is_cross_currency",
-    "is_high_value_wire",
-    F.col("is_laundering").alias("is_fraud"),
-    F.col("timestamp").alias("txn_time"),
+        F.col("account").alias("account_id"),
+        "from_bank",
+        "to_bank",
+        "payment_format",
+        F.col("amount_paid").alias("amount"),
+        "receiving_currency",
+        "payment_currency",
+        "is_cross_currency",
+        "is_high_value_wire",
+        F.col("is_laundering").alias("is_fraud"),
+        F.col("timestamp").alias("txn_time"),
     ]
 
 
