@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join `small` to `big`, broadcasting it only when it has at most `max_rows` rows.
+
+    The small side is cached and counted first, so the check costs one pass
+    over an already-reduced table; past the bound the join is a regular shuffle
+    join, where adaptive execution splits skewed keys.
+    """
+    small = small.cache()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
