@@ -164,15 +164,16 @@ QUEUE_COLUMNS = [
 ]
 
 
-def flagged_account_stats(txns: DataFrame) -> DataFrame:
+def flagged_account_stats(txns: DataFrame, by: tuple = ()) -> DataFrame:
     """Per sender over its risk-flagged payments; the queue's aggregation step.
 
     `total_exact` is the exact decimal total, kept so that merged partial
-    results (as in the streaming queue) stay exact.
+    results (as in the streaming queue) stay exact.  `by` adds grouping
+    columns, such as the snapshot date when runs are compared.
     """
     return (
         txns.where(F.col("risk_flag"))
-        .groupBy(F.col("account").alias("account_id"))
+        .groupBy(*by, F.col("account").alias("account_id"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("indicator_count"),
             F.sum(F.col("amount_paid").cast(MONEY)).alias("total_exact"),
@@ -185,20 +186,30 @@ def flagged_account_stats(txns: DataFrame) -> DataFrame:
     )
 
 
-def score_queue(stats: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Select, score and name queue accounts from their flagged statistics."""
+def qualifies() -> "F.Column":
+    return (F.col("is_laundering") == 1) | (F.col("indicator_count") >= 2)
+
+
+def priority_expr() -> "F.Column":
+    """Base 90/80/70 plus a log-scale boost of up to 20 for the flagged total, capped at 100."""
     laundering = F.col("is_laundering") == 1
     multi = F.col("indicator_count") >= 2
     base = F.when(laundering & multi, 90).when(laundering, 80).otherwise(70)
     total = F.col("total_exact").cast("double")
     raw_boost = (F.log10(F.greatest(total, F.lit(1.0))) - 4) / 3 * 20
     boost = F.least(F.greatest(raw_boost.cast("int"), F.lit(0)), F.lit(20))
+    return F.least(base + boost, F.lit(100)).cast("int")
+
+
+def score_queue(stats: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Select, score and name queue accounts from their flagged statistics."""
+    multi = F.col("indicator_count") >= 2
     names = accounts.select(
         F.col("account_number").alias("account_id"), "entity_name", "bank_name"
     )
     return (
-        stats.where(laundering | multi)
-        .withColumn("priority_score", F.least(base + boost, F.lit(100)).cast("int"))
+        stats.where(qualifies())
+        .withColumn("priority_score", priority_expr())
         .join(names, "account_id", "left")
         .select(
             "account_id",

@@ -191,15 +191,20 @@ def clean_transactions(
     high_value: float = 100_000,
     risk_threshold: float = 50_000,
     version: str = "v2.0",
+    per_snapshot: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Raw payments of one snapshot to (silver rows, quarantined rows)."""
+    """Raw payments to (silver rows, quarantined rows).
+
+    Normally the input is one snapshot.  With `per_snapshot`, several load
+    dates are cleaned side by side, each deduplicated on its own.
+    """
     parsed = parse_transactions(drop_nonpositive(normalize_columns(raw)))
     quarantine = parsed.where(~validity(parsed)).withColumn("reject_reason", quarantine_reason())
     valid = parsed.where(validity(parsed))
     flagged = flag_high_value_wire(flag_cross_currency(valid), high_value)
     relabelled = augment_wire_labels(flagged, watch_banks, watch_accounts)
     risky = flag_risk(relabelled, risk_threshold)
-    deduped = dedupe_payments(risky)
+    deduped = dedupe_payments(risky, PAYMENT_KEY + (["load_date"] if per_snapshot else []))
     silver = stamp_lineage(deduped.select(*SILVER_PAYMENT_COLUMNS), version)
     return silver, quarantine
 

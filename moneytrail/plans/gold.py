@@ -109,6 +109,24 @@ def repeat_discrepancy_accounts(spark: SparkSession, root: str) -> DataFrame:
     return bal.repeat_discrepancy_accounts(silver_balance_rows(spark, root))
 
 
+GOLD_MART_NAMES = (
+    "daily_transaction_summary",
+    "fraud_rate_by_type",
+    "hourly_pattern_analysis",
+    "high_risk_accounts",
+    "aml_risk_indicators",
+    "flagged_account_transactions",
+    "investigation_queue",
+    "entity_laundering_profile",
+    "cross_bank_flow",
+    "daily_stock_summary",
+    "moving_averages",
+    "volatility_metrics",
+    "stocks_performance_ranking",
+    "transaction_market_context",
+)
+
+
 def gold_marts(txns: DataFrame, accounts: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
     """Every gold mart with default parameters, from silver inputs."""
     return {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moneytrail import tables
 from moneytrail.operators import balance as bal
 from moneytrail.operators import marts
+from moneytrail.operators import payments as pay
 from moneytrail.operators import portfolio as pf
 from moneytrail.operators import prices as px
 from moneytrail.operators import quality as dq
@@ -97,3 +98,19 @@ def daily_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
     return dq.profile_table(tables.read(spark, root, "payments"))
+
+
+def priority_score_anomalies(spark: SparkSession, root: str, window: int = 7, z: float = 3.0) -> DataFrame:
+    """Drift of the queue's priority score from one run to the next.
+
+    Every landed snapshot is one run: its payments are cleaned on their own,
+    the queue's priority is scored per account, and the score's null count,
+    mean, minimum and maximum are compared with the preceding runs.
+    """
+    raw = tables.read(spark, root, "payments")
+    txns, _ = pay.clean_transactions(
+        raw, tables.read(spark, root, "watch_banks"), tables.read(spark, root, "watch_accounts"), per_snapshot=True
+    )
+    stats = marts.flagged_account_stats(txns, by=("load_date",))
+    runs = stats.where(marts.qualifies()).withColumn("priority_score", marts.priority_expr())
+    return dq.column_anomalies(runs, "priority_score", F.col("load_date"), window, z, period_name="run_date")

@@ -60,16 +60,45 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    return f"{lake_dir(spark)}/tables/{name.replace('.', '/')}"
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Create the namespace if needed and replace the table with `df`'s rows."""
+    """Create the namespace if needed and replace the table with `df`'s rows.
+
+    Tables live at explicit paths under the lake folder, so replacing one
+    works the same whether or not the catalog still lists it (a session
+    catalog forgets tables; the files stay).
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, name)
+    df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
+def append_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     ensure_namespace(spark, name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.write.mode("append").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
     return spark.table(name)
 
 
+def attach_table(spark: SparkSession, name: str) -> bool:
+    """Register a table whose files exist at its lake path but which the catalog forgot."""
+    if spark.catalog.tableExists(name):
+        return True
+    try:
+        stored = spark.read.parquet(table_location(spark, name))
+    except Exception:
+        return False
+    ensure_namespace(spark, name)
+    spark.catalog.createTable(name, path=table_location(spark, name), source="parquet", schema=stored.schema)
+    return True
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    return attach_table(spark, name)
 
 
 def export_snapshot(df: DataFrame, root: str, load_date) -> str:
