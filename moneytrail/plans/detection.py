@@ -33,8 +33,13 @@ def enriched_payments(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return feat.enrich_for_scoring(marts.aml_risk_indicators(txns), corridors, queue)
 
 
+def reused_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver payments stored once in the checkpoint folder, for plans that read them several times."""
+    return cut_lineage(silver_transaction_rows(spark, root))
+
+
 def enrich_for_scoring(spark: SparkSession, root: str) -> DataFrame:
-    txns = silver_transaction_rows(spark, root)
+    txns = reused_silver(spark, root)
     return enriched_payments(txns, silver_account_rows(spark, root)).select(*feat.ENRICHED_COLUMNS)
 
 
@@ -121,7 +126,7 @@ def detect_aml(
 
 
 def detect_aml_alerts(spark: SparkSession, root: str) -> DataFrame:
-    txns = silver_transaction_rows(spark, root)
+    txns = reused_silver(spark, root)
     return detect_aml(enriched_payments(txns, silver_account_rows(spark, root)))
 
 

@@ -15,7 +15,8 @@ from moneytrail.sources.catalog import cut_lineage
 
 
 def _silver(spark: SparkSession, root: str):
-    return silver_transaction_rows(spark, root), silver_account_rows(spark, root)
+    """Silver payments (stored once, as several branches read them) and accounts."""
+    return cut_lineage(silver_transaction_rows(spark, root)), silver_account_rows(spark, root)
 
 
 def history_of(txns: DataFrame, accounts: DataFrame, last_n: int = 100, account_ids=None) -> DataFrame:
