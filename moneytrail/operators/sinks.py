@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Read-side stand-in for a quoted empty string, so it is told apart from NULL.
+EMPTY_MARK = "\u0001"
 
 ALERT_CSV_SCHEMA = (
     "txn_time timestamp_ntz, from_bank int, account_id string, amount double, to_bank int, payment_format string, "
@@ -18,7 +22,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -26,8 +29,11 @@ def export_alerts_csv(alerts: DataFrame, path: str) -> DataFrame:
     """Overwrite `path` with header CSV of the alert columns and read it back typed.
 
     Text with commas, quotes or line breaks is quoted; an empty field reads
-    back as NULL and an empty string is written quoted so it stays empty.
+    back as NULL, while an empty string is written as a quoted `""` and stays
+    empty.
     """
     alerts.select(*ALERT_CSV_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     spark = alerts.sparkSession
-    return spark.read.schema(ALERT_CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    back = spark.read.schema(ALERT_CSV_SCHEMA).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).csv(path)
+    text = [f.name for f in back.schema.fields if f.dataType.simpleString() == "string"]
+    return back.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
