@@ -48,3 +48,16 @@ def test_ml_flag_share_is_bounded_by_contamination(spark):
     assert flagged <= int(np.ceil(0.013 * 2000))
     stats = calibrated.agg(F.min("anomaly_score"), F.max("anomaly_score")).first()
     assert stats[0] == 0.0 and abs(stats[1] - 100.0) < 1e-9
+
+
+def test_large_payments_score_above_median(spark):
+    from tests.conftest import data_root
+    from moneytrail.plans import detection
+
+    scored = detection.isolation_forest_aml(spark, data_root("sf0.01"))
+    rows = scored.select("amount", "raw_score").collect()
+    amounts = np.array([r["amount"] for r in rows])
+    raw = np.array([r["raw_score"] for r in rows])
+    top = amounts > np.quantile(amounts, 0.999)
+    assert top.sum() > 0
+    assert (raw[top] > np.median(raw)).mean() >= 0.9
