@@ -1,12 +1,13 @@
 """Structured Streaming versions of the payment cleaning, daily summary, queue and scoring.
 
-* Cleaning reads landed payment files as a stream, applies the silver rules
-  (stream-static joins against the watch lists), quarantines failing rows and
-  removes duplicates with event-time state: `applyInPandasWithState` keeps one
-  marker per payment key until the watermark (greatest time seen minus 4 days)
-  passes the key's minute, and drops rows already behind the watermark.  Within
-  a micro-batch the survivor is chosen as in the batch job.  File sinks with
-  checkpoints make output exactly-once across restarts.
+* Cleaning reads landed payment files as a stream and handles each
+  micro-batch in `foreachBatch` with built-in operators only: the silver
+  rules (broadcast watch lists), quarantine, the batch job's survivor choice,
+  and event-time dedupe state: the keys already emitted, partitioned by event
+  date and read back only for dates at or after the watermark (greatest
+  minute seen minus 4 days).  Rows behind the watermark are dropped as late.
+  Output is written per batch id and the stream checkpoint records committed
+  batches, so a restart neither repeats nor loses rows.
 * The daily summary and the queue read the cleaned rows as a stream and upsert
   their tables in `foreachBatch`; a commit log keyed by batch id makes a
   re-executed batch a no-op.
@@ -16,17 +17,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import sys
-from typing import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from moneytrail import tables
 from moneytrail.operators import features as feat
@@ -43,8 +48,6 @@ from moneytrail.sources.catalog import (
     table_exists,
 )
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATENESS = "4 days"
 LATENESS_MS = 4 * 24 * 3600 * 1000
 
@@ -84,10 +87,8 @@ STREAM_SCHEMA = StructType(
     ]
 )
 
-# Survivor order after the label, bound here so the state function ships by value.
-SURVIVOR_ORDER = list(pay.SURVIVOR_ORDER)
-
 SILVER_STREAM_DIR = "streams/silver_payments"
+STATE_DIR = "streams/payment_keys"
 QUARANTINE_STREAM_DIR = "streams/quarantine_payments"
 SUMMARY_TABLE = "streams.daily_summary"
 QUEUE_TABLE = "streams.investigation_queue"
@@ -106,100 +107,105 @@ def checkpoint_location(spark: SparkSession, name: str, root: str = "") -> str:
     return f"{base.rstrip('/')}/streams/{name}-{identity}"
 
 
-def read_payment_stream(spark: SparkSession, root: str, snapshot: str = "2022-10-01") -> DataFrame:
+def read_payment_stream(
+    spark: SparkSession, root: str, snapshot: str = "2022-10-01", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Landed payment files of one snapshot, as a stream."""
     path = tables.table_path(root, "payments")
     schema = spark.read.parquet(path).schema
     # A one-character class makes the path a pattern, which the file stream
     # source accepts for a single landed file as well as for a folder.
-    stream = spark.readStream.schema(schema).parquet(path[:-1] + f"[{path[-1]}]")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(path[:-1] + f"[{path[-1]}]")
     return stream.where(F.col("load_date") == F.lit(snapshot).cast("date"))
 
 
-def _sort_keys(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Survivor order: highest label, then the smallest other fields, NULL first."""
-    ordered = pdf.assign(_neg_label=-pdf["is_laundering"].astype("float64"))
-    return ordered.sort_values(["_neg_label"] + SURVIVOR_ORDER, na_position="first", kind="mergesort")
-
-
-def pick_survivor(key, batches: Iterator[pd.DataFrame], state):
-    """Emit a key's best row the first time it is seen; forget it behind the watermark."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    watermark = state.getCurrentWatermarkMs()
-    minute_ms = int(rows["_event_ms"].iloc[0])
-    if watermark > 0 and minute_ms < watermark:
-        return
-    if state.exists:
-        return
-    best = _sort_keys(rows).head(1)[STREAM_COLUMNS]
-    state.update((1,))
-    state.setTimeoutTimestamp(max(minute_ms, watermark) + 1)
-    yield best
-
-
-def clean_stream(stream: DataFrame, watch_banks: DataFrame, watch_accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Streaming silver rules: (cleaned, deduplicated rows; quarantined rows)."""
-    parsed = pay.parse_transactions(pay.drop_nonpositive(stream))
+def clean_batch(batch: DataFrame, watch_banks: DataFrame, watch_accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Silver rules on one micro-batch: (flagged, relabelled valid rows; quarantined rows)."""
+    parsed = pay.parse_transactions(pay.drop_nonpositive(batch))
     quarantine = parsed.where(~pay.validity(parsed)).withColumn("reject_reason", pay.quarantine_reason())
     valid = parsed.where(pay.validity(parsed))
     flagged = pay.flag_high_value_wire(pay.flag_cross_currency(valid))
     risky = pay.flag_risk(pay.augment_wire_labels(flagged, watch_banks, watch_accounts)).select(*STREAM_COLUMNS)
-    # Watermarks run on zone-aware event time; the zone-less minute is read in
-    # the session zone only to measure lateness.
-    event_time = F.col("timestamp").cast("timestamp")
-    timed = risky.withColumns({"_event_time": event_time, "_event_ms": F.unix_millis(event_time)})
-    deduped = (
-        timed.withWatermark("_event_time", LATENESS)
-        .groupBy(*pay.PAYMENT_KEY)
-        .applyInPandasWithState(
-            pick_survivor, STREAM_SCHEMA, "seen int", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    return deduped, quarantine
+    return risky, quarantine
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
 
+def dedupe_against_state(spark: SparkSession, rows: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Drop late rows and keys already emitted by earlier micro-batches.
 
-def run_clean_payments(spark: SparkSession, root: str, snapshot: str = "2022-10-01") -> str:
-    """Process every available payment file once; return the cleaned sink folder."""
+    The event-time high-water mark is the greatest minute emitted before this
+    batch; the watermark lies 4 days behind it.  Rows older than the
+    watermark are late and dropped.  Earlier keys are kept as state,
+    partitioned by event date, and only dates at or after the watermark are
+    read, so state stays bounded by four days of keys.  Within the batch the
+    survivor is chosen exactly as in the batch job.
+    """
+    best = pay.dedupe_payments(rows)
+    if not _exists(spark, state_path):
+        return best
+    state = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+    high = state.agg(F.max("timestamp")).first()[0]
+    if high is None:
+        return best
+    watermark = high - dt.timedelta(milliseconds=LATENESS_MS)
+    on_time = best.where(F.col("timestamp") >= F.lit(watermark))
+    recent = state.where(F.col("event_date") >= F.lit(watermark.date())).where(F.col("timestamp") >= F.lit(watermark))
+    return on_time.join(recent.select(*pay.PAYMENT_KEY), pay.PAYMENT_KEY, "left_anti")
+
+
+def run_clean_payments(
+    spark: SparkSession, root: str, snapshot: str = "2022-10-01", max_files_per_trigger: int | None = None
+) -> str:
+    """Process every available payment file once; return the cleaned sink folder.
+
+    Each micro-batch writes its rows, quarantined rows and emitted keys under
+    its own batch id, so a re-executed batch replaces exactly its own output
+    and the stream checkpoint makes a restart skip committed batches.
+    """
     base = lake_dir(spark)
-    cleaned, quarantine = clean_stream(
-        read_payment_stream(spark, root, snapshot),
-        tables.read(spark, root, "watch_banks"),
-        tables.read(spark, root, "watch_accounts"),
-    )
     sink = f"{base}/{SILVER_STREAM_DIR}"
-    q1 = (
-        cleaned.writeStream.format("parquet")
-        .option("path", sink)
+    quarantine_sink = f"{base}/{QUARANTINE_STREAM_DIR}"
+    state_path = f"{base}/{STATE_DIR}"
+    watch_banks = tables.read(spark, root, "watch_banks")
+    watch_accounts = tables.read(spark, root, "watch_accounts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows, quarantine = clean_batch(batch, watch_banks, watch_accounts)
+        quarantine.write.mode("overwrite").parquet(f"{quarantine_sink}/batch_id={batch_id}")
+        fresh = cut_lineage(dedupe_against_state(spark, rows, state_path, batch_id))
+        fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        keys = fresh.select(*pay.PAYMENT_KEY, F.to_date("timestamp").alias("event_date"))
+        keys.write.mode("overwrite").partitionBy("event_date").parquet(f"{state_path}/batch_id={batch_id}")
+
+    query = (
+        read_payment_stream(spark, root, snapshot, max_files_per_trigger)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_location(spark, "clean_payments", root))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        quarantine.writeStream.format("parquet")
-        .option("path", f"{base}/{QUARANTINE_STREAM_DIR}")
-        .option("checkpointLocation", checkpoint_location(spark, "quarantine_payments", root))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    q1.awaitTermination()
-    q2.awaitTermination()
+    query.awaitTermination()
     return sink
 
 
 def stream_clean_payments(spark: SparkSession, root: str) -> DataFrame:
     sink = run_clean_payments(spark, root)
-    return spark.read.schema(STREAM_SCHEMA).parquet(sink).select(*STREAM_COLUMNS)
+    return spark.read.parquet(sink).select(*STREAM_COLUMNS)
 
 
 def _cleaned_rows_stream(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.readStream.schema(STREAM_SCHEMA).parquet(sink)
+    schema = StructType(STREAM_SCHEMA.fields + [StructField("batch_id", LongType())])
+    return spark.readStream.schema(schema).parquet(sink).select(*STREAM_COLUMNS)
 
 
 def _committed(spark: SparkSession, log_table: str, batch_id: int) -> bool:
@@ -227,7 +233,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         if _committed(spark, log_table, batch_id):
             return
         days = batch.select(F.to_date("timestamp").alias("transaction_date")).distinct()
-        stored = spark.read.schema(STREAM_SCHEMA).parquet(sink)
+        stored = spark.read.parquet(sink).select(*STREAM_COLUMNS)
         touched = stored.join(F.broadcast(days), F.to_date(stored.timestamp) == days.transaction_date, "left_semi")
         fresh = marts.daily_transaction_summary(touched)
         if table_exists(spark, SUMMARY_TABLE):

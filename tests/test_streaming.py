@@ -21,3 +21,41 @@ def test_streamed_daily_summary_matches_batch(spark):
     root = data_root("sf0.001")
     batch = sorted(gold.daily_transaction_summary(spark, root).collect(), key=str)
     assert sorted(streams.stream_daily_summary(spark, root).collect(), key=str) == batch
+
+
+def test_late_rows_and_cross_batch_duplicates(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from moneytrail import tables
+
+    root = tempfile.mkdtemp(prefix="moneytrail-stream-")
+    lake = tempfile.mkdtemp(prefix="moneytrail-lake-")
+    for name in ("watch_banks", "watch_accounts"):
+        tables.read(spark, data_root("sf0.001"), name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    schema = tables.read(spark, data_root("sf0.001"), "payments").schema
+    day = dt.date(2022, 10, 1)
+
+    def row(ts, account, receiver, label):
+        # Made-up payment rows for the test.
+        return (ts, 1, account, 2, receiver, 10.0, "US Dollar", 10.0, "US Dollar", "ACH", label, "x", "feed", "v1.0", day)
+
+    first = [row("2022/09/10 10:00", "A", "R1", 0), row("2022/09/20 10:00", "B", "R1", 0)]
+    second = [row("2022/09/10 10:00", "A", "R0", 1), row("2022/09/20 10:00", "B", "R0", 1), row("2022/09/21 08:00", "D", "R1", 0)]
+    path = os.path.join(root, "payments.parquet")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(path)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(path)
+    previous = spark.conf.get("spark.moneytrail.lake.dir", None)
+    spark.conf.set("spark.moneytrail.lake.dir", lake)
+    try:
+        sink = streams.run_clean_payments(spark, root, max_files_per_trigger=1)
+        out = sorted((r["account"], r["account_1"], r["is_laundering"]) for r in spark.read.parquet(sink).collect())
+    finally:
+        if previous:
+            spark.conf.set("spark.moneytrail.lake.dir", previous)
+        else:
+            spark.conf.unset("spark.moneytrail.lake.dir")
+    # A's later copy is behind the watermark (late), B's later copy repeats an
+    # emitted key, D is new.
+    assert out == [("A", "R1", 0), ("B", "R1", 0), ("D", "R1", 0)]
