@@ -67,15 +67,3 @@ def as_flag(c: str | Column) -> Column:
     """0/1 integer from a boolean or integer flag; NULL becomes 0."""
     v = col_(c)
     return F.coalesce(v.cast("int"), F.lit(0))
-
-
-def count_true(c: str | Column) -> Column:
-    return F.count_if(F.coalesce(col_(c).cast("boolean"), F.lit(False))).cast("long")
-
-
-def sum_long(c: str | Column) -> Column:
-    return F.coalesce(F.sum(col_(c).cast("long")), F.lit(0)).cast("long")
-
-
-def nullif_zero_div(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num / den)

@@ -31,7 +31,7 @@ def _walk(sorted_counts: list[tuple[float, int]], below: int, rank: int) -> floa
     raise ValueError("rank outside the collected bracket")
 
 
-def _values_at_ranks(
+def values_at_ranks(
     values: DataFrame, ranks: Sequence[int], n: int, accuracy: int, max_collect: int, depth: int = 0
 ) -> dict[int, float]:
     """Value at each 0-based rank of the single double column `v` (n rows)."""
@@ -68,7 +68,7 @@ def _values_at_ranks(
         sub = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
         below = sizes[f"b{i}"]
         wanted = [r for r, b in brackets.items() if b == (lo, hi)]
-        found = _values_at_ranks(sub, [r - below for r in wanted], sizes[f"i{i}"], accuracy, max_collect, depth + 1)
+        found = values_at_ranks(sub, [r - below for r in wanted], sizes[f"i{i}"], accuracy, max_collect, depth + 1)
         for r in wanted:
             out[r] = found[r - below]
     return out
@@ -84,7 +84,7 @@ def exact_quantiles(
         return [None for _ in probs]
     positions = [p * (n - 1) for p in probs]
     ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-    at = _values_at_ranks(values, ranks, n, accuracy, max_collect)
+    at = values_at_ranks(values, ranks, n, accuracy, max_collect)
     out = []
     for x in positions:
         lo, hi = int(math.floor(x)), int(math.ceil(x))
