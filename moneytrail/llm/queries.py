@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import bpe, chat, contamination, licenses, secrets
+from moneytrail.llm import bpe, chat, contamination, language, licenses, neighbours, quality, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,3 +91,27 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents, chosen by id, is held out of the training."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels, chosen by id, is held out of the training."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, root, "labels").select("doc_id", "quality").where(~held_out)
+    scored = quality.score_quality(docs, quality.learn_quality(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    return neighbours.nearest(queries, vectors)
