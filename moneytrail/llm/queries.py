@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import bpe, chat, contamination, language, licenses, neighbours, quality, secrets
+from moneytrail.llm import bpe, chat, contamination, language, licenses, near_duplicates, neighbours, quality, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -115,3 +115,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
     return neighbours.nearest(queries, vectors)
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates of every document; one without copies, or without a text, is a class of its own."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    classes = near_duplicates.classify_copies(docs)
+    return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
