@@ -126,24 +126,24 @@ def _further_scanner(windows: Broadcast) -> Callable:
     return scan
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shared_bytes: int = SHARED_BYTES) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shared_bytes: int = SHARED_BYTES, column: str = "hits") -> DataFrame:
     """Add `hits` to documents with a `text`: n_words, spans (hit runs of words: start, end, start, ...) and items.
 
-    An input column `hits` is replaced.
+    column: another name for it; an input column of that name is replaced.
     """
     out = None
     for part in _parts(benchmark, shared_bytes):
         windows = docs.sparkSession.sparkContext.broadcast(WindowSet(part, window))
         if out is None:
-            out = docs.withColumn("hits", _scanner(windows)("text"))
+            out = docs.withColumn(column, _scanner(windows)("text"))
         else:
-            out = cut_lineage(out).withColumn("hits", _further_scanner(windows)("text", "hits"))
+            out = cut_lineage(out).withColumn(column, _further_scanner(windows)("text", column))
     return out
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without any benchmark window, with their own columns."""
-    kept = find_contamination(docs, benchmark, window).where(F.size("hits.spans") == 0)
+    kept = find_contamination(docs, benchmark, window, column="_hits").where(F.size("_hits.spans") == 0)
     return kept.select(*docs.columns)
 
 
@@ -154,8 +154,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int =
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without_words(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    found = find_contamination(docs, benchmark, window)
-    text = F.when(F.size("hits.spans") > 0, cut("text", "hits.spans")).otherwise(F.col("text"))
+    found = find_contamination(docs, benchmark, window, column="_hits")
+    text = F.when(F.size("_hits.spans") > 0, cut("text", "_hits.spans")).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*docs.columns)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import bpe, chat, contamination, language, licenses, near_duplicates, neighbours, quality, secrets
+from moneytrail.llm import bpe, chat, contamination, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -122,3 +122,18 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     classes = near_duplicates.classify_copies(docs)
     return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that stand in strings of 400 bytes with an equal elsewhere, and the digest of the rest."""
+    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    changed = repeats.remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
+    zero = F.lit(0).cast("long")
+    return whole.join(changed, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", zero).alias("n_removed"),
+        F.coalesce("n_spans", zero).alias("n_spans"),
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+    )

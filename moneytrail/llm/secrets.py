@@ -44,14 +44,9 @@ RULES = (
 RULES_VERSION = "1"
 
 
-def _quoted(text: str) -> Column:
-    return F.lit(text)
-
-
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Findings of one rule: the lengths of the pieces between matches give the places."""
-    pattern = _quoted(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     gaps = F.split(text, rule.pattern, -1)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{FINDING}>").alias("found"))
 
@@ -89,18 +84,21 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     return blobs.select("blob", F.lit(version).alias("rules"), findings(F.col("text"), rules).alias("findings"))
 
 
-def report_findings(versions: DataFrame, ledger: DataFrame, version: str = RULES_VERSION) -> DataFrame:
-    """Every row of `versions` with the `findings` that the ledger has for its content; an input column of that name is replaced."""
-    known = ledger.where((F.col("rules") == version) & (F.size("findings") > 0)).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
-    addressed = versions.drop("findings").withColumn("_address", F.sha2(F.coalesce("text", F.lit("")), 256))
+def report_findings(versions: DataFrame, ledger: DataFrame, version: str = RULES_VERSION, column: str = "findings") -> DataFrame:
+    """Every row of `versions` with the `findings` that the ledger has for its content.
+
+    column: another name for them; an input column of that name is replaced.
+    """
+    known = ledger.where((F.col("rules") == version) & (F.size("findings") > 0)).select(F.col("blob").alias("_blob"), F.col("findings").alias("_known"))
+    addressed = versions.drop(column).withColumn("_address", F.sha2(F.coalesce("text", F.lit("")), 256))
     joined = addressed.join(known, F.col("_address") == F.col("_blob"), "left").drop("_address", "_blob")
-    return joined.withColumn("findings", F.coalesce("_findings", F.array().cast(f"array<{FINDING}>"))).drop("_findings")
+    return joined.withColumn(column, F.coalesce("_known", F.array().cast(f"array<{FINDING}>"))).drop("_known")
 
 
 def redact(docs: DataFrame, ledger: DataFrame, version: str = RULES_VERSION, mark: str = "[secret]") -> DataFrame:
     """Documents with `mark` in place of every finding; overlapping findings are replaced as one."""
     columns = docs.columns
-    found = report_findings(docs, ledger, version)
+    found = report_findings(docs, ledger, version, "_findings")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, finding: Column) -> Column:
@@ -111,5 +109,5 @@ def redact(docs: DataFrame, ledger: DataFrame, version: str = RULES_VERSION, mar
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.lit(2**31 - 1)))
 
-    text = F.when(F.size("findings") > 0, F.aggregate("findings", start, step, finish)).otherwise(F.col("text"))
+    text = F.when(F.size("_findings") > 0, F.aggregate("_findings", start, step, finish)).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*columns)
