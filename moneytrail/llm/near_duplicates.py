@@ -8,14 +8,13 @@ are thrown as fill the signature, so its cost does not multiply with the
 length of the text, and two signatures agree in a coordinate with a chance
 equal to the weighted Jaccard similarity.
 
-Documents with equal signatures are one class from the start.  One of each
-goes on: bands of the signature put similar documents into common buckets,
-where each meets a few pivots instead of all others.  Signatures tell how
-similar a pair is; where they leave it open whether it reaches 80 percent, the
-texts themselves are compared.  Similar pairs are linked, and links join
-documents into classes.
-Further rounds with new pivots follow for buckets that hold several
-classes, until a round links nothing.
+Documents with equal signatures are one class from the start, and one of each
+goes on.  Bands of the signature put similar documents into common buckets,
+where each meets a pivot.  In small buckets that still hold several classes,
+all members of different classes meet; in large ones, new pivots follow until
+they link nothing more.  Signatures tell how similar a pair is; where they
+leave it open whether it reaches 80 percent, the texts themselves are compared.
+Similar pairs are linked, and links join documents into classes.
 
 Texts of fewer than five words count as one run, texts without words as their
 characters; null and empty texts have no copies.  `doc_id` identifies a
@@ -43,8 +42,8 @@ RUN, SIMILAR = 5, 0.8
 COORDINATES, BANDS, ROWS = 512, 36, 7
 #: How far a signature's estimate can be from the true similarity: four standard deviations at 0.8.
 MARGIN = 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
-#: Different pivots that a document can meet in one round.
-PIVOTS = 3
+#: Different orders in which buckets choose their pivots, and the members of a bucket that all meet.
+PIVOTS, SMALL = 3, 32
 
 SIGNATURE = "struct<marks: binary, bands: array<bigint>>"
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -136,16 +135,30 @@ def _similarity(left: str, right: str, counted: bool) -> float:
     return float(shared / (n.sum() + m.sum() - shared))
 
 
-def _pairs_with_pivots(banded: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of a document and a pivot of one of its buckets, where their classes differ.
+def _pivot(turn: int) -> Column:
+    """A bucket's first member in a random order of ids; the order depends on the band and the turn."""
+    mask = F.xxhash64(F.pmod("band", F.lit(PIVOTS)), F.lit(turn))
+    return F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(F.first(mask)).alias("pivot")
+
+
+def _with_classes(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Bucket members with `class`, the root of what `links` tie them to."""
+    if links is None:
+        return members.withColumn("class", F.col("id"))
+    roots = connected_components(links)
+    return members.join(roots, "id", "left").withColumn("class", F.coalesce("root", "id")).drop("root")
 
-    A bucket's pivot is the member that comes first in one of `PIVOTS` random
-    orders, which change with every turn.
-    """
-    order = F.xxhash64("id", F.pmod("band", F.lit(PIVOTS)) + turn * PIVOTS)
-    pivots = banded.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "class")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
-    pivots = pivots.where("low != high").select("band", "pivot")
-    return banded.join(pivots, "band").where("class != pivot.class").select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
+
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of members of common buckets whose classes differ: all in small buckets, those with a pivot in others."""
+    if turn == 1:
+        small = members.where(F.col("size") <= SMALL).select("band", "id", "class")
+        pairs = small.toDF("band", "a", "class_a").join(small.toDF("band", "b", "class_b"), "band").where("a < b and class_a != class_b")
+    else:
+        large = members.where(F.col("size") > SMALL)
+        pivots = large.groupBy("band").agg(_pivot(turn), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        pairs = large.join(pivots, "band").select(F.col("id").alias("a"), F.col("pivot").alias("b")).where("a != b")
+    return pairs.select("a", "b").distinct()
 
 
 def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = False) -> DataFrame:
@@ -158,44 +171,44 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
     def signed(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_signed(t, counted) for t in texts], columns=["marks", "bands"])
 
-    agreement: Callable[..., Column] = F.pandas_udf(_agreement, "double")
-
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_similarity(a, b, counted) for a, b in zip(left, right, strict=True)], dtype=float)
 
+    agreement: Callable[..., Column] = F.pandas_udf(_agreement, "double")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text != ''")
-    signatures = cut_lineage(texts.select("id", signed("text").alias("s")).select("id", "s.*", F.xxhash64("s.marks", "s.bands").alias("whole")))
-    # Equal signatures meet by their own hash and one band's: one of them goes on for all.
-    same = ["whole", F.col("bands")[0].alias("band")]
-    firsts = cut_lineage(signatures.groupBy(*same).agg(F.min(F.struct("id", "marks", "bands")).alias("first")))
-    copies = signatures.select("id", *same).join(firsts.select("whole", "band", F.col("first.id").alias("first")), ["whole", "band"]).select("id", "first")
-    firsts = firsts.select("first.*")
-
-    links, classes, turn = None, None, 0
-    while True:
-        banded = firsts.select("id", F.explode("bands").alias("band"))
-        if classes is None:
-            banded = banded.withColumn("class", F.col("id"))
-        else:
-            banded = banded.join(classes, "id", "left").select("id", "band", F.coalesce("root", "id").alias("class"))
-        pairs = _pairs_with_pivots(banded, turn)
-        marks = firsts.select("id", "marks")
+    signatures = cut_lineage(texts.select("id", signed("text").alias("s")).select("id", "s.*"))
+    # Equal signatures meet by two hashes: one document goes on for all.
+    same = signatures.select("id", F.xxhash64("marks", "bands").alias("whole"), F.col("bands")[0].alias("part"))
+    copies = cut_lineage(same.join(same.groupBy("whole", "part").agg(F.min("id").alias("first")), ["whole", "part"]).select("id", "first"))
+    firsts = signatures.join(copies.where("id = first").select("id").distinct(), "id", "left_semi")
+
+    banded = firsts.select("id", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(_pivot(0), F.count("*").alias("size")).where("size > 1")
+    members = cut_lineage(banded.join(buckets, "band"))
+    marks = cut_lineage(signatures.select("id", "marks").join(members.select("id").distinct(), "id", "left_semi"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
         compared = pairs.join(marks.toDF("a", "left"), "a").join(marks.toDF("b", "right"), "b")
-        estimated = cut_lineage(compared.select("a", "b", agreement("left", "right").alias("near")).where(F.col("near") >= similar - MARGIN))
-        open_pairs = estimated.where(F.col("near") < similar + MARGIN).select("a", "b")
-        needed = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        needed = cut_lineage(texts.join(needed, "id", "left_semi"))
-        read = open_pairs.join(needed.toDF("a", "left"), "a").join(needed.toDF("b", "right"), "b")
-        found = estimated.where(F.col("near") >= similar + MARGIN).select("a", "b")
-        found = cut_lineage(found.union(read.where(similarity("left", "right") >= similar).select("a", "b")))
-        if found.isEmpty():
+        return cut_lineage(compared.select("a", "b", agreement("left", "right").alias("near")).where(F.col("near") >= similar - MARGIN))
+
+    near = compare(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+    members, sure, turn = members.drop("pivot"), F.col("near") >= similar + MARGIN, 1
+    while True:
+        found = compare(_candidates(_with_classes(members, near.where(sure)), turn))
+        near = near.union(found)
+        if turn > 1 and found.where(sure).isEmpty():
             break
-        links = found if links is None else links.union(found)
-        classes, turn = connected_components(links), turn + 1
-    if classes is None:
-        return copies.select(F.col("id").alias("doc_id"), F.col("first").alias("class_id")).distinct()
-    joined = copies.join(classes.toDF("first", "root"), "first", "left")
+        turn += 1
+
+    # Pairs that the signatures leave open and no other links decide.
+    classes = connected_components(near.where(sure))
+    undecided = near.where(~sure).select("a", "b").distinct().join(classes.toDF("a", "root_a"), "a", "left").join(classes.toDF("b", "root_b"), "b", "left")
+    undecided = cut_lineage(undecided.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    needed = cut_lineage(texts.join(undecided.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
+    read = undecided.join(needed.toDF("a", "left"), "a").join(needed.toDF("b", "right"), "b")
+    links = near.where(sure).select("a", "b").union(read.where(similarity("left", "right") >= similar).select("a", "b"))
+    joined = copies.join(connected_components(links).toDF("first", "root"), "first", "left")
     return joined.groupBy(F.col("id").alias("doc_id")).agg(F.min(F.coalesce("root", "first")).alias("class_id"))
 
 
