@@ -11,8 +11,7 @@ equal to the weighted Jaccard similarity.
 Documents with equal signatures are one class from the start, and one of each
 goes on.  Bands of the signature put similar documents into common buckets,
 where each meets a pivot.  In small buckets that still hold several classes,
-all members of different classes meet; in large ones, new pivots follow until
-they link nothing more.  Signatures tell how similar a pair is; where they
+all members of different classes meet; large ones get new pivots.  Signatures tell how similar a pair is; where they
 leave it open whether it reaches 80 percent, the texts themselves are compared.
 Similar pairs are linked, and links join documents into classes.
 
@@ -44,6 +43,8 @@ COORDINATES, BANDS, ROWS = 512, 36, 7
 MARGIN = 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
 #: Different orders in which buckets choose their pivots, and the members of a bucket that all meet.
 PIVOTS, SMALL = 3, 32
+#: Turns of comparison: pivots, small buckets, then new pivots for large buckets.
+TURNS = 4
 
 SIGNATURE = "struct<marks: binary, bands: array<bigint>>"
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -141,10 +142,8 @@ def _pivot(turn: int) -> Column:
     return F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(F.first(mask)).alias("pivot")
 
 
-def _with_classes(members: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket members with `class`, the root of what `links` tie them to."""
-    if links is None:
-        return members.withColumn("class", F.col("id"))
     roots = connected_components(links)
     return members.join(roots, "id", "left").withColumn("class", F.coalesce("root", "id")).drop("root")
 
@@ -193,13 +192,9 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
         return cut_lineage(compared.select("a", "b", agreement("left", "right").alias("near")).where(F.col("near") >= similar - MARGIN))
 
     near = compare(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-    members, sure, turn = members.drop("pivot"), F.col("near") >= similar + MARGIN, 1
-    while True:
-        found = compare(_candidates(_with_classes(members, near.where(sure)), turn))
-        near = near.union(found)
-        if turn > 1 and found.where(sure).isEmpty():
-            break
-        turn += 1
+    members, sure = members.drop("pivot"), F.col("near") >= similar + MARGIN
+    for turn in range(1, TURNS):
+        near = near.union(compare(_candidates(_with_classes(members, near.where(sure)), turn)))
 
     # Pairs that the signatures leave open and no other links decide.
     classes = connected_components(near.where(sure))
