@@ -42,7 +42,7 @@ COORDINATES, BANDS, ROWS = 512, 36, 7
 #: How far a signature's estimate can be from the true similarity: four standard deviations at 0.8.
 MARGIN = 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
 #: Different orders in which buckets choose their pivots, and the members of a bucket that all meet.
-PIVOTS, SMALL = 3, 32
+PIVOTS, SMALL = 3, 4
 #: Turns of comparison: pivots, small buckets, then new pivots for large buckets.
 TURNS = 4
 
@@ -91,7 +91,7 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, k: int = COORDINAT
     layers = np.ceil(weights).astype(np.int64)
     number = np.arange(layers.sum()) - np.repeat(np.cumsum(layers) - layers, layers)
     width = np.minimum(1.0, np.repeat(weights, layers) - number)
-    regions = np.repeat(elements, layers) + number.astype(np.uint64) * _B
+    regions = _mix(np.repeat(elements, layers) + number.astype(np.uint64) * _B)
     limit = k * (math.log(k) + 4) / weights.sum()
     while True:
         darts, ranks = _throw(regions, limit)
