@@ -1,6 +1,6 @@
 """Column expressions shared by the cleaning steps, marts and reports.
 
-Money columns carry at most two decimals, so sums are taken as exact decimals:
+Money columns carry at most eight decimals, so sums are taken as exact decimals:
 the result is the same whatever the partitioning and half-up rounding of a total
 is exact.  Percentages of two counts are rounded half up with integer
 arithmetic, which avoids the double rounding of a floating-point ratio.
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(20,2)"
+MONEY = "decimal(28,8)"
 
 # Text of a payment minute as landed: yyyy/MM/dd HH:mm, nothing else.
-PAYMENT_MINUTE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"
+PAYMENT_MINUTE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -34,7 +34,7 @@ def parse_payment_minute(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of a two-decimal money column, returned as double."""
+    """Exact sum of a money column, returned as double."""
     return F.sum(col_(c).cast(MONEY)).cast("double")
 
 
@@ -43,6 +43,11 @@ def round_money(c: Column, scale: int = 2) -> Column:
     return F.round(c.cast("decimal(38,6)"), scale).cast("double")
 
 
+def _whole_quotient(a: Column, b: Column) -> Column:
+    """How many times b goes into a, without the rounding of a division that leaves a rest."""
+    return F.round((a - a % b) / b).cast("long")
+
+
 def exact_pct(num: str | Column, den: str | Column, scale: int = 4) -> Column:
     """num * 100 / den rounded half up to `scale` decimals; NULL when den is 0.
 
@@ -52,15 +57,14 @@ def exact_pct(num: str | Column, den: str | Column, scale: int = 4) -> Column:
     n = col_(num).cast("long")
     d = col_(den).cast("long")
     unit = 10**scale
-    q = (n * F.lit(2 * 100 * unit) + d).cast("decimal(38,0)") / (d * 2).cast("decimal(38,0)")
-    return F.when(d > 0, (F.floor(q) / F.lit(unit)).cast("double"))
+    return F.when(d > 0, (_whole_quotient(n * F.lit(2 * 100 * unit) + d, d * 2) / F.lit(unit)).cast("double"))
 
 
 def exact_ratio(num: Column, den: Column, scale: int = 4) -> Column:
     """num / den rounded half up for non-negative integer num and positive den."""
     unit = 10**scale
-    q = (num.cast("decimal(38,0)") * F.lit(2 * unit) + den.cast("decimal(38,0)")) / (den.cast("decimal(38,0)") * 2)
-    return F.when(den > 0, (F.floor(q) / F.lit(unit)).cast("double"))
+    n, d = num.cast("decimal(30,0)"), den.cast("decimal(30,0)")
+    return F.when(den > 0, (_whole_quotient(n * F.lit(2 * unit) + d, d * 2) / F.lit(unit)).cast("double"))
 
 
 def as_flag(c: str | Column) -> Column:

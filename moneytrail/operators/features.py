@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moneytrail.functions.exprs import as_flag
-from moneytrail.operators.joins import join_small
 
 PAYMENT_FEATURES = [
     "amount",
@@ -68,8 +67,8 @@ def enrich_for_scoring(indicators: DataFrame, corridors: DataFrame, queue: DataF
         F.col("entity_name").alias("_entity"),
         F.col("bank_name").alias("_bank"),
     )
-    joined = join_small(indicators, pair, ["from_bank", "to_bank"], "left")
-    joined = join_small(joined, q, ["account_id"], "left")
+    joined = indicators.join(pair, ["from_bank", "to_bank"], "left")
+    joined = joined.join(q, ["account_id"], "left")
     return joined.select(
         "account_id",
         "from_bank",

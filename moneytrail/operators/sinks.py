@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -92,8 +92,8 @@ def build_silver_prices(spark: SparkSession, root: str) -> DataFrame:
     """Clean the newest price snapshot, report its checks and store it."""
     silver = cut_lineage(silver_price_rows(spark, root))
     dq.run_checks(silver, dq.SILVER_PRICE_CHECKS, on_fail="warn", suite="silver_prices")
-    tickers = [r[0] for r in silver.select("ticker").distinct().orderBy("ticker").limit(1000).collect()]
-    log.info("silver prices tickers (first 1000): %s", tickers)
+    for row in silver.select("ticker").distinct().orderBy("ticker").toLocalIterator():
+        log.info("silver prices ticker: %s", row.ticker)
     return replace_table(silver, SILVER_TABLES["price_bars"])
 
 

@@ -265,7 +265,7 @@ def _merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
     return j.select(
         "account_id",
         add("indicator_count").cast("long").alias("indicator_count"),
-        (F.coalesce(F.col("o_total_exact"), F.lit(0).cast("decimal(20,2)")) + F.coalesce(F.col("n_total_exact"), F.lit(0).cast("decimal(20,2)"))).cast("decimal(30,2)").alias("total_exact"),
+        (F.coalesce(F.col("o_total_exact"), F.lit(0).cast("decimal(28,8)")) + F.coalesce(F.col("n_total_exact"), F.lit(0).cast("decimal(28,8)"))).cast("decimal(38,8)").alias("total_exact"),
         F.greatest("o_max_paid", "n_max_paid").alias("max_paid"),
         add("cross_currency_count").cast("long").alias("cross_currency_count"),
         add("high_value_wire_count").cast("long").alias("high_value_wire_count"),
@@ -293,7 +293,7 @@ def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
         if _committed(spark, log_table, batch_id):
             return
         fresh = marts.flagged_account_stats(batch)
-        fresh = fresh.select(*[F.col(c).cast("decimal(30,2)").alias(c) if c == "total_exact" else F.col(c) for c in fresh.columns])
+        fresh = fresh.select(*[F.col(c).cast("decimal(38,8)").alias(c) if c == "total_exact" else F.col(c) for c in fresh.columns])
         touched = fresh.select("account_id")
         if table_exists(spark, QUEUE_STATS_TABLE):
             stored = spark.table(QUEUE_STATS_TABLE)
