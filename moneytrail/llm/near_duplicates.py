@@ -42,9 +42,7 @@ COORDINATES, BANDS, ROWS = 512, 36, 7
 #: How far a signature's estimate can be from the true similarity: four standard deviations at 0.8.
 MARGIN = 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
 #: Different orders in which buckets choose their pivots, and the members of a bucket that all meet.
-PIVOTS, SMALL = 3, 4
-#: Turns of comparison: pivots, small buckets, then new pivots for large buckets.
-TURNS = 4
+PIVOTS, SMALL = 5, 4
 
 SIGNATURE = "struct<marks: binary, bands: array<bigint>>"
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -148,16 +146,14 @@ def _with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(roots, "id", "left").withColumn("class", F.coalesce("root", "id")).drop("root")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of members of common buckets whose classes differ: all in small buckets, those with a pivot in others."""
-    if turn == 1:
-        small = members.where(F.col("size") <= SMALL).select("band", "id", "class")
-        pairs = small.toDF("band", "a", "class_a").join(small.toDF("band", "b", "class_b"), "band").where("a < b and class_a != class_b")
-    else:
-        large = members.where(F.col("size") > SMALL)
-        pivots = large.groupBy("band").agg(_pivot(turn), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        pairs = large.join(pivots, "band").select(F.col("id").alias("a"), F.col("pivot").alias("b")).where("a != b")
-    return pairs.select("a", "b").distinct()
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of common buckets whose classes differ: all in small buckets, those with a new pivot in others."""
+    small = members.where(F.col("size") <= SMALL).select("band", "id", "class")
+    pairs = small.toDF("band", "a", "class_a").join(small.toDF("band", "b", "class_b"), "band").where("a < b and class_a != class_b")
+    large = members.where(F.col("size") > SMALL)
+    pivots = large.groupBy("band").agg(_pivot(1), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    met = large.join(pivots, "band").select(F.col("id").alias("a"), F.col("pivot").alias("b")).where("a != b")
+    return pairs.select("a", "b").union(met).distinct()
 
 
 def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = False) -> DataFrame:
@@ -193,8 +189,7 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
 
     near = compare(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
     members, sure = members.drop("pivot"), F.col("near") >= similar + MARGIN
-    for turn in range(1, TURNS):
-        near = near.union(compare(_candidates(_with_classes(members, near.where(sure)), turn)))
+    near = near.union(compare(_candidates(_with_classes(members, near.where(sure)))))
 
     # Pairs that the signatures leave open and no other links decide.
     classes = connected_components(near.where(sure))
