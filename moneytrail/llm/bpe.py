@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Contractions, letters, numbers, other signs, trailing space: the words that byte-level vocabularies are built on.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a Python worker keeps at hand; the oldest half goes when it is full.
-WORD_CACHE = 800_000
+WORD_CACHE = 250_000
 #: Looked-up arcs that a Python worker keeps at hand.
-OPEN_ARCS = 1_000_000
+OPEN_ARCS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
