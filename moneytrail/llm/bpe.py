@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 #: Contractions, letters, numbers, other signs, trailing space: the words that byte-level vocabularies are built on.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a Python worker keeps at hand; the oldest half goes when it is full.
-WORD_CACHE = 250_000
+WORD_CACHE = 600_000
 #: Looked-up arcs that a Python worker keeps at hand.
-OPEN_ARCS = 250_000
+OPEN_ARCS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -52,7 +52,7 @@ class TokenAutomaton:
             if self._add_gadget(step, left, right, merged):
                 arcs[labels[merged]] = merged
         self.arcs: dict[bytes, int | None] = {label[:n]: None for label in arcs for n in range(1, len(label))} | arcs
-        self._open: dict[tuple[int, int], bool] = {}
+        self._open: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
 
     def _add_gadget(self, step: int, left: int, right: int, merged: int) -> bool:
@@ -102,11 +102,11 @@ class TokenAutomaton:
                 if stop in dead:
                     continue
                 if tokens:
-                    pair = (tokens[-1], token)
+                    pair = tokens[-1] << 32 | token
                     if (passes := is_open.get(pair)) is None:
                         if len(is_open) > OPEN_ARCS:
                             is_open.clear()
-                        passes = is_open[pair] = self._may_follow(*pair)
+                        passes = is_open[pair] = self._may_follow(tokens[-1], token)
                     if not passes:
                         continue
                 tokens.append(token)
