@@ -199,6 +199,20 @@ class Tokenizer:
 
         return decoded(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """Struct of `token_ids` and the text `decoded` from them.
+
+        One call does both: Spark would encode a second time for `decode(encode(text))` beside `encode(text)`.
+        """
+        shared = self._shared
+
+        @F.pandas_udf("struct<token_ids: binary, decoded: string>")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(shared.value.encode)
+            return pd.DataFrame({"token_ids": ids, "decoded": ids.map(shared.value.decode)})
+
+        return both(F.coalesce(text, F.lit("")))
+
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False) -> DataFrame:
     """Add `token_ids` (binary), `n_tokens` and, if asked for, `decoded` to documents with a `text`.
@@ -206,6 +220,9 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False
     Columns of these names in the input are replaced.
     """
     tokenizer = Tokenizer(docs.sparkSession, vocabulary_file)
-    out = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    out = out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-    return out.withColumn("decoded", tokenizer.decode(F.col("token_ids"))) if decode else out
+    if decode:
+        both = tokenizer.encode_and_decode(F.col("text"))
+        out = docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+    else:
+        out = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
+    return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
