@@ -19,8 +19,9 @@ from moneytrail.sources.catalog import (
     cut_lineage,
     ensure_namespace,
     export_snapshot,
-    lake_dir,
     replace_table,
+    source_dir,
+    source_table,
     table_exists,
 )
 from moneytrail.sources.landing import newest_partition_date
@@ -38,19 +39,20 @@ GOLD_NAMESPACE = "gold"
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     """The processed-loads ledger; seeded once from the landed ledger table."""
-    if not table_exists(spark, LEDGER_TABLE):
+    name = source_table(LEDGER_TABLE, root)
+    if not table_exists(spark, name):
         seed = tables.read(spark, root, "processed_loads").select(
             "source", "load_date", F.col("processed_at").cast("timestamp_ntz").alias("processed_at")
         )
-        replace_table(seed, LEDGER_TABLE)
-    return spark.table(LEDGER_TABLE)
+        replace_table(seed, name)
+    return spark.table(name)
 
 
-def record_load(spark: SparkSession, source: str, load_date) -> None:
+def record_load(spark: SparkSession, root: str, source: str, load_date) -> None:
     row = spark.createDataFrame([(source, load_date)], "source string, load_date date").withColumn(
         "processed_at", F.localtimestamp()
     )
-    append_table(row, LEDGER_TABLE)
+    append_table(row, source_table(LEDGER_TABLE, root))
 
 
 def refresh_silver_if_new(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +65,10 @@ def refresh_silver_if_new(spark: SparkSession, root: str) -> DataFrame:
     for source, build in SILVER_BUILDERS.items():
         newest = tables.read(spark, root, source).select(F.max("load_date")).first()[0]
         done = ledger(spark, root).where((F.col("source") == source) & (F.col("load_date") == F.lit(newest))).limit(1).count() > 0
-        target = silver.SILVER_TABLES[source]
+        target = silver.silver_table(source, root)
         if not done:
             build(spark, root)
-            record_load(spark, source, newest)
+            record_load(spark, root, source, newest)
         rows = spark.table(target).count() if table_exists(spark, target) else None
         out.append((source, newest, not done, rows))
     schema = StructType(
@@ -112,11 +114,11 @@ def merge_column(spark: SparkSession, table_name: str, updates: DataFrame, key:
 def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every gold mart in full from the stored silver tables."""
     for source, build in SILVER_BUILDERS.items():
-        if not table_exists(spark, silver.SILVER_TABLES[source]):
+        if not table_exists(spark, silver.silver_table(source, root)):
             build(spark, root)
-    txns = spark.table(silver.SILVER_TABLES["payments"])
-    accounts = spark.table(silver.SILVER_TABLES["bank_accounts"])
-    prices = spark.table(silver.SILVER_TABLES["price_bars"])
+    txns = spark.table(silver.silver_table("payments", root))
+    accounts = spark.table(silver.silver_table("bank_accounts", root))
+    prices = spark.table(silver.silver_table("price_bars", root))
     ensure_namespace(spark, f"{GOLD_NAMESPACE}.x")
     counts = []
     for name, mart in gold.gold_marts(txns, accounts, prices).items():
@@ -158,9 +160,9 @@ def daily_refresh_flow(spark: SparkSession, root: str) -> DataFrame:
     step("silver_balance", lambda: silver.build_silver_balance(spark, root).count())
 
     def publish():
-        stored = spark.table(silver.SILVER_TABLES["payments"])
+        stored = spark.table(silver.silver_table("payments", root))
         load_date = stored.select(F.max("load_date")).first()[0]
-        export_root = f"{lake_dir(spark)}/published/silver_transactions"
+        export_root = f"{source_dir(spark, root)}/published/silver_transactions"
         export_snapshot(stored, export_root, load_date)
         return publish_snapshot(spark, export_root, "published.silver_transactions").first()["row_count"]
 

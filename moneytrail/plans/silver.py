@@ -17,7 +17,7 @@ from moneytrail.operators import balance as bal
 from moneytrail.operators import payments as pay
 from moneytrail.operators import prices as px
 from moneytrail.operators import quality as dq
-from moneytrail.sources.catalog import cut_lineage, export_snapshot, lake_dir, replace_table
+from moneytrail.sources.catalog import cut_lineage, export_snapshot, replace_table, source_dir, source_table
 
 log = logging.getLogger("moneytrail")
 
@@ -30,6 +30,11 @@ SILVER_TABLES = {
 QUARANTINE_TABLE = "silver.transactions_quarantine"
 
 
+def silver_table(source: str, root: str) -> str:
+    """Name of the stored silver table of one landed source under `root`."""
+    return source_table(SILVER_TABLES[source], root)
+
+
 def _watch_lists(spark: SparkSession, root: str):
     return tables.read(spark, root, "watch_banks"), tables.read(spark, root, "watch_accounts")
 
@@ -70,11 +75,11 @@ def build_silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     dq.run_checks(silver, dq.SILVER_PAYMENT_GATE, on_fail="raise", suite="silver_transactions")
     audit = pay.label_audit(silver).first()
     log.info("silver payments label audit: %s", audit.asDict() if audit else {})
-    replace_table(quarantine, QUARANTINE_TABLE)
-    stored = replace_table(silver, SILVER_TABLES["payments"])
+    replace_table(quarantine, source_table(QUARANTINE_TABLE, root))
+    stored = replace_table(silver, silver_table("payments", root))
     load_date = silver.select(F.max("load_date")).first()[0]
     if load_date is not None:
-        export_snapshot(silver, f"{lake_dir(spark)}/silver_transactions", load_date)
+        export_snapshot(silver, f"{source_dir(spark, root)}/silver_transactions", load_date)
     return stored
 
 
@@ -85,7 +90,7 @@ def build_silver_accounts(spark: SparkSession, root: str) -> DataFrame:
     dq.run_checks(silver, dq.SILVER_ACCOUNT_CHECKS, on_fail="warn", suite="silver_accounts")
     for row in acc.account_profile(raw, silver).collect():
         log.info("accounts profile: %s", row.asDict())
-    return replace_table(silver, SILVER_TABLES["bank_accounts"])
+    return replace_table(silver, silver_table("bank_accounts", root))
 
 
 def build_silver_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -94,11 +99,11 @@ def build_silver_prices(spark: SparkSession, root: str) -> DataFrame:
     dq.run_checks(silver, dq.SILVER_PRICE_CHECKS, on_fail="warn", suite="silver_prices")
     for row in silver.select("ticker").distinct().orderBy("ticker").toLocalIterator():
         log.info("silver prices ticker: %s", row.ticker)
-    return replace_table(silver, SILVER_TABLES["price_bars"])
+    return replace_table(silver, silver_table("price_bars", root))
 
 
 def build_silver_balance(spark: SparkSession, root: str) -> DataFrame:
-    return replace_table(silver_balance_rows(spark, root), SILVER_TABLES["balance_transfers"])
+    return replace_table(silver_balance_rows(spark, root), silver_table("balance_transfers", root))
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:

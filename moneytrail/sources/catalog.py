@@ -8,6 +8,7 @@ in the warehouse) and `spark.checkpoint.dir` for checkpoints.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 
@@ -25,6 +26,21 @@ def lake_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_exports"
 
 
+def source_key(root: str) -> str:
+    """Short name of a source folder, for what is stored from it."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:8]
+
+
+def source_dir(spark: SparkSession, root: str) -> str:
+    """Folder for state that belongs to one source folder, such as stream sinks and models."""
+    return f"{lake_dir(spark)}/sources/{source_key(root)}"
+
+
+def source_table(name: str, root: str) -> str:
+    """Name of the table that holds `name` for one source folder, so that two sources never share rows."""
+    return f"{name}_{source_key(root)}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
 

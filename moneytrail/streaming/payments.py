@@ -11,8 +11,8 @@
 * The daily summary and the queue read the cleaned rows as a stream and upsert
   their tables in `foreachBatch`; a commit log keyed by batch id makes a
   re-executed batch a no-op.
-* Scoring freezes a forest and its population statistics fitted on the stored
-  silver table and applies them to each micro-batch.
+* Scoring fits a forest and its population statistics on the stored silver
+  table once, stores them, and applies them to each micro-batch.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ from moneytrail.sources.catalog import (
     cut_lineage,
     lake_dir,
     replace_table,
+    source_dir,
+    source_key,
+    source_table,
     table_exists,
 )
 
@@ -94,6 +97,7 @@ SUMMARY_TABLE = "streams.daily_summary"
 QUEUE_TABLE = "streams.investigation_queue"
 QUEUE_STATS_TABLE = "streams.queue_stats"
 ALERTS_DIR = "streams/payment_alerts"
+MODEL_DIR = "models/payment_stream"
 
 
 def checkpoint_location(spark: SparkSession, name: str, root: str = "") -> str:
@@ -172,7 +176,7 @@ def run_clean_payments(
     its own batch id, so a re-executed batch replaces exactly its own output
     and the stream checkpoint makes a restart skip committed batches.
     """
-    base = lake_dir(spark)
+    base = source_dir(spark, root)
     sink = f"{base}/{SILVER_STREAM_DIR}"
     quarantine_sink = f"{base}/{QUARANTINE_STREAM_DIR}"
     state_path = f"{base}/{STATE_DIR}"
@@ -227,7 +231,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     passed its end, because later rows for it are dropped as late upstream.
     """
     sink = run_clean_payments(spark, root)
-    log_table = "streams.daily_summary_commits"
+    summary_table, log_table = source_table(SUMMARY_TABLE, root), source_table("streams.daily_summary_commits", root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if _committed(spark, log_table, batch_id):
@@ -236,10 +240,10 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         stored = spark.read.parquet(sink).select(*STREAM_COLUMNS)
         touched = stored.join(F.broadcast(days), F.to_date(stored.timestamp) == days.transaction_date, "left_semi")
         fresh = marts.daily_transaction_summary(touched)
-        if table_exists(spark, SUMMARY_TABLE):
-            kept = spark.table(SUMMARY_TABLE).join(F.broadcast(days), "transaction_date", "left_anti")
+        if table_exists(spark, summary_table):
+            kept = spark.table(summary_table).join(F.broadcast(days), "transaction_date", "left_anti")
             fresh = kept.unionByName(fresh)
-        replace_table(cut_lineage(fresh), SUMMARY_TABLE)
+        replace_table(cut_lineage(fresh), summary_table)
         _commit(spark, log_table, batch_id)
 
     q = (
@@ -250,7 +254,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return spark.table(SUMMARY_TABLE)
+    return spark.table(summary_table)
 
 
 def _merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -287,7 +291,8 @@ def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
 
     sink = run_clean_payments(spark, root)
     accounts = cut_lineage(silver_account_rows(spark, root))
-    log_table = "streams.queue_commits"
+    queue_table, stats_table = source_table(QUEUE_TABLE, root), source_table(QUEUE_STATS_TABLE, root)
+    log_table = source_table("streams.queue_commits", root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if _committed(spark, log_table, batch_id):
@@ -295,20 +300,20 @@ def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
         fresh = marts.flagged_account_stats(batch)
         fresh = fresh.select(*[F.col(c).cast("decimal(38,8)").alias(c) if c == "total_exact" else F.col(c) for c in fresh.columns])
         touched = fresh.select("account_id")
-        if table_exists(spark, QUEUE_STATS_TABLE):
-            stored = spark.table(QUEUE_STATS_TABLE)
+        if table_exists(spark, stats_table):
+            stored = spark.table(stats_table)
             changed = _merge_stats(stored.join(touched, "account_id", "left_semi"), fresh)
             merged = stored.join(touched, "account_id", "left_anti").unionByName(changed)
         else:
             changed = fresh
             merged = fresh
         merged = cut_lineage(merged)
-        replace_table(merged, QUEUE_STATS_TABLE)
+        replace_table(merged, stats_table)
         rescored = marts.score_queue(merged.join(touched, "account_id", "left_semi"), accounts)
-        if table_exists(spark, QUEUE_TABLE):
-            kept = spark.table(QUEUE_TABLE).join(touched, "account_id", "left_anti")
+        if table_exists(spark, queue_table):
+            kept = spark.table(queue_table).join(touched, "account_id", "left_anti")
             rescored = kept.unionByName(rescored)
-        replace_table(cut_lineage(rescored), QUEUE_TABLE)
+        replace_table(cut_lineage(rescored), queue_table)
         _commit(spark, log_table, batch_id)
 
     q = (
@@ -319,7 +324,7 @@ def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return spark.table(QUEUE_TABLE)
+    return spark.table(queue_table)
 
 
 def frozen_payment_model(spark: SparkSession, txns: DataFrame, accounts: DataFrame, seed: int = 42):
@@ -379,24 +384,47 @@ def score_frozen(rows: DataFrame, forest, frozen: dict, corridors: DataFrame, qu
     )
 
 
+def stored_payment_model(spark: SparkSession, root: str):
+    """The frozen payment model of a source folder: fitted on its stored silver table once, loaded afterwards."""
+    from moneytrail.plans.detection import load_forest, save_forest
+    from moneytrail.plans.silver import build_silver_transactions, silver_account_rows, silver_table
+
+    name = f"payment_stream_{source_key(root)}"
+    folder = f"{source_dir(spark, root)}/{MODEL_DIR}"
+    if not _exists(spark, f"{folder}/statistics"):
+        payments = silver_table("payments", root)
+        if not table_exists(spark, payments):
+            build_silver_transactions(spark, root)
+        forest, frozen, corridors, queue = frozen_payment_model(spark, spark.table(payments), silver_account_rows(spark, root))
+        save_forest(spark, forest, name)
+        corridors.write.mode("overwrite").parquet(f"{folder}/corridors")
+        queue.write.mode("overwrite").parquet(f"{folder}/queue")
+        # Written last: a fit that was cut short is repeated.
+        schema = ", ".join(f"{key} double" for key in frozen)
+        spark.createDataFrame([tuple(frozen.values())], schema).write.mode("overwrite").parquet(f"{folder}/statistics")
+    frozen = spark.read.parquet(f"{folder}/statistics").first().asDict()
+    return load_forest(spark, name), frozen, spark.read.parquet(f"{folder}/corridors"), spark.read.parquet(f"{folder}/queue")
+
+
 def stream_score_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Tiered alerts for streaming payments, scored by a forest frozen on stored silver."""
-    from moneytrail.plans.silver import SILVER_TABLES, build_silver_transactions, silver_account_rows
+    """Tiered alerts for streaming payments, scored by the stored forest.
 
-    if not table_exists(spark, SILVER_TABLES["payments"]):
-        build_silver_transactions(spark, root)
-    txns = spark.table(SILVER_TABLES["payments"])
-    forest, frozen, corridors, queue = frozen_payment_model(spark, txns, silver_account_rows(spark, root))
+    Each micro-batch writes its alerts under its own batch id, so a repeated
+    batch replaces its own output.
+    """
+    model = stored_payment_model(spark, root)
     sink = run_clean_payments(spark, root)
-    alerts = scoring.alerts_only(score_frozen(_cleaned_rows_stream(spark, sink), forest, frozen, corridors, queue))
-    out = f"{lake_dir(spark)}/{ALERTS_DIR}"
+    out = f"{source_dir(spark, root)}/{ALERTS_DIR}"
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scoring.alerts_only(score_frozen(batch, *model)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
     q = (
-        alerts.writeStream.format("parquet")
-        .option("path", out)
+        _cleaned_rows_stream(spark, sink)
+        .writeStream.foreachBatch(score)
         .option("checkpointLocation", checkpoint_location(spark, "score_payments", root))
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")

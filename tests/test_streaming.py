@@ -23,6 +23,22 @@ def test_streamed_daily_summary_matches_batch(spark):
     assert sorted(streams.stream_daily_summary(spark, root).collect(), key=str) == batch
 
 
+def test_sources_do_not_share_stored_state(spark):
+    for name in ("odd", "sf0.001"):
+        root = data_root(name)
+        expected = silver.silver_transaction_rows(spark, root).count()
+        summary = streams.stream_daily_summary(spark, root)
+        assert sum(row.total_transactions for row in summary.collect()) == expected
+
+
+def test_streamed_alerts_use_the_stored_model(spark, monkeypatch):
+    root = data_root("sf0.001")
+    first = sorted(streams.stream_score_payments(spark, root).collect(), key=str)
+    assert first and {row.confidence_tier for row in first} <= {"HIGH", "MEDIUM"}
+    monkeypatch.setattr(streams, "frozen_payment_model", None)
+    assert sorted(streams.stream_score_payments(spark, root).collect(), key=str) == first
+
+
 def test_late_rows_and_cross_batch_duplicates(spark):
     import datetime as dt
     import os
