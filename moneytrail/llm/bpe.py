@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 
 import pandas as pd
 import regex
@@ -52,6 +53,12 @@ class TokenAutomaton:
             if self._add_gadget(step, left, right, merged):
                 arcs[labels[merged]] = merged
         self.arcs: dict[bytes, int | None] = {label[:n]: None for label in arcs for n in range(1, len(label))} | arcs
+        self.sizes = {token: len(label) for label, token in arcs.items()}
+        #: The longest other arc whose label begins the token's own.
+        self.shorter: dict[int, int | None] = {}
+        for label, token in arcs.items():
+            begins = (self.arcs[label[:n]] for n in range(len(label) - 1, 0, -1))
+            self.shorter[token] = next((other for other in begins if other is not None), None)
         self._open: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
 
@@ -85,53 +92,41 @@ class TokenAutomaton:
     def encode_word(self, word: bytes) -> list[int]:
         """Tokens of one word: the only accepted path over its bytes.
 
-        The longest open arc is taken first.  Places from which no arc leads
-        on are remembered, so each is left at most once.
+        The longest open arc is taken first, then the next shorter one.  Places
+        from which no arc leads on are remembered, so each is left at most once.
         """
-        arcs, is_open = self.arcs, self._open
-        if (whole := arcs.get(word)) is not None:
+        find, sizes, shorter, is_open = self.arcs.get, self.sizes, self.shorter, self._open
+        if (whole := find(word)) is not None:
             return [whole]
         end, at = len(word), 0
         tokens: list[int] = []
-        turns: list[tuple[int, list[tuple[int, int]]]] = []
         dead: set[int] = set()
-        ahead = self._arcs_along(word, 0)
         while at < end:
-            while ahead:
-                token, stop = ahead.pop()
-                if stop in dead:
-                    continue
-                if tokens:
+            token = None
+            for stop in range(at + 1, end + 1):
+                if (longer := find(word[at:stop], -1)) == -1:
+                    break
+                token = token if longer is None else longer
+            while True:
+                if token is None:
+                    dead.add(at)
+                    token = tokens.pop()
+                    at -= sizes[token]
+                elif at + sizes[token] not in dead:
+                    if not tokens:
+                        break
                     pair = tokens[-1] << 32 | token
                     if (passes := is_open.get(pair)) is None:
                         if len(is_open) > OPEN_ARCS:
                             is_open.clear()
                         passes = is_open[pair] = self._may_follow(tokens[-1], token)
-                    if not passes:
-                        continue
-                tokens.append(token)
-                turns.append((at, ahead))
-                at = stop
-                ahead = self._arcs_along(word, at)
-                break
-            else:
-                dead.add(at)
-                tokens.pop()
-                at, ahead = turns.pop()
+                    if passes:
+                        break
+                token = shorter[token]
+            tokens.append(token)
+            at += sizes[token]
         return tokens
 
-    def _arcs_along(self, word: bytes, start: int) -> list[tuple[int, int]]:
-        """Tokens that `word` goes on with at `start`, each with its end, shortest first."""
-        get, found = self.arcs.get, []
-        for stop in range(start + 1, len(word) + 1):
-            token = get(word[start:stop], -1)
-            if token is None:
-                continue
-            if token == -1:
-                break
-            found.append((token, stop))
-        return found
-
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         pieces = [text]
@@ -146,7 +141,8 @@ class TokenAutomaton:
             words = regex.findall(WORD_PATTERN, piece)
             known = self._words
             for word in set(words).difference(known) if len(words) > 1 else words:
-                known[word] = b"".join(t.to_bytes(4, "little") for t in self.encode_word(word.encode()))
+                tokens = self.encode_word(word.encode())
+                known[word] = struct.pack(f"<{len(tokens)}I", *tokens)
             out.extend(map(known.__getitem__, words))
             if len(known) > WORD_CACHE:
                 for word in list(known)[: WORD_CACHE // 2]:
