@@ -259,6 +259,16 @@ def mart_tests(marts: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failing_rows") == 0)
 
 
+def run_mart_tests(marts: dict[str, DataFrame]) -> DataFrame:
+    """Run the mart tests once, log those that fail and return the few result rows."""
+    tests = mart_tests(marts)
+    results = tests.collect()
+    for r in results:
+        if not r["passed"]:
+            log.warning("mart test %s.%s %s failed: %s rows", r["mart_name"], r["column_name"], r["test_name"], r["failing_rows"])
+    return tests.sparkSession.createDataFrame(results, tests.schema)
+
+
 # --- drift monitors ------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ the cleaning steps.  Fitted trees are stored as a small Parquet table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from moneytrail.operators import forest as iforest
 from moneytrail.operators import marts
 from moneytrail.operators import sampling
 from moneytrail.operators import scoring
+from moneytrail.operators.alerts import tier_summary
 from moneytrail.sources.catalog import cut_lineage, lake_dir
-from moneytrail.plans.silver import silver_account_rows, silver_balance_rows, silver_transaction_rows
+from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows
+
+log = logging.getLogger("moneytrail")
 
 Z_PAYMENT = [f"{c}_z" for c in feat.PAYMENT_FEATURES]
 Z_BALANCE = [f"{c}_z" for c in feat.BALANCE_FEATURES]
@@ -33,11 +38,6 @@ def enriched_payments(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return feat.enrich_for_scoring(marts.aml_risk_indicators(txns), corridors, queue)
 
 
-def reused_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver payments stored once in the checkpoint folder, for plans that read them several times."""
-    return cut_lineage(silver_transaction_rows(spark, root))
-
-
 def enrich_for_scoring(spark: SparkSession, root: str) -> DataFrame:
     txns = reused_silver(spark, root)
     return enriched_payments(txns, silver_account_rows(spark, root)).select(*feat.ENRICHED_COLUMNS)
@@ -161,10 +161,11 @@ def isolation_forest_balance(spark: SparkSession, root: str) -> DataFrame:
 def detect_balance(
     discrepant: DataFrame, contamination: float = 0.013, txn_type: str | None = None, sample: bool = False, seed: int = 42
 ) -> DataFrame:
-    """Score discrepant transfers, apply the quantile vote, keep HIGH and MEDIUM."""
+    """Score discrepant transfers, apply the quantile vote, log the figures of all tiers, keep HIGH and MEDIUM."""
     if sample:
         discrepant = sampling.sample_fixed(discrepant, seed=seed)
     tiered = scoring.tier_balance(score_balance(discrepant, txn_type, seed=seed), contamination)
+    log.info("balance detection: %s", tier_summary(tiered).first().asDict())
     return scoring.alerts_only(tiered)
 
 

@@ -20,6 +20,7 @@ from moneytrail.plans.silver import (
     SILVER_BALANCE_CTE,
     SILVER_PAYMENTS_CTE,
     SILVER_PRICES_CTE,
+    reused_silver,
     silver_account_rows,
     silver_balance_rows,
     silver_price_rows,
@@ -57,7 +58,7 @@ def aml_risk_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flagged_account_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return marts.flagged_account_transactions(silver_transaction_rows(spark, root))
+    return marts.flagged_account_transactions(reused_silver(spark, root))
 
 
 def investigation_queue(spark: SparkSession, root: str) -> DataFrame:

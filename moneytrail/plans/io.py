@@ -173,11 +173,7 @@ def daily_refresh_flow(spark: SparkSession, root: str) -> DataFrame:
 
     def mart_tests():
         marts = {name: spark.table(f"{GOLD_NAMESPACE}.{name}") for name in gold.GOLD_MART_NAMES}
-        results = dq.mart_tests(marts).collect()
-        for r in results:
-            if not r["passed"]:
-                log.warning("mart test %s.%s %s failed: %s rows", r["mart_name"], r["column_name"], r["test_name"], r["failing_rows"])
-        return sum(1 for r in results if not r["passed"])
+        return dq.run_mart_tests(marts).where(~F.col("passed")).count()
 
     step("mart_tests", mart_tests)
     schema = StructType(

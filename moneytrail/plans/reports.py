@@ -14,6 +14,7 @@ from moneytrail.operators import prices as px
 from moneytrail.operators import quality as dq
 from moneytrail.plans import gold
 from moneytrail.plans.silver import (
+    reused_silver,
     silver_account_rows,
     silver_balance_rows,
     silver_price_rows,
@@ -22,7 +23,7 @@ from moneytrail.plans.silver import (
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    txns = silver_transaction_rows(spark, root)
+    txns = reused_silver(spark, root)
     return pf.headline_kpis(marts.fraud_rate_by_type(txns), marts.high_risk_accounts(txns))
 
 
@@ -82,8 +83,9 @@ def quality_scan_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_tests(spark: SparkSession, root: str) -> DataFrame:
-    built = gold.gold_marts(silver_transaction_rows(spark, root), silver_account_rows(spark, root), silver_price_rows(spark, root))
-    return dq.mart_tests(built)
+    """The stored mart tests; failures are logged and never raised."""
+    built = gold.gold_marts(reused_silver(spark, root), silver_account_rows(spark, root), silver_price_rows(spark, root))
+    return dq.run_mart_tests(built)
 
 
 def volume_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Detector features, scores, drift monitors and landing helpers on small built rows."""
 
+import datetime as dt
 import math
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from moneytrail.operators import features, payments, quality, scoring
@@ -101,4 +101,5 @@ def test_an_export_replaces_only_its_own_date(spark, scratch_dir):
     catalog.export_snapshot(spark.range(5), root, "2022-10-01")
     path = catalog.export_snapshot(spark.range(4), root, "2022-10-01")
     assert path.endswith("load_date=2022-10-01")
+    assert landing.newest_partition_date(spark, root) == dt.date(2022, 10, 1)
     assert {str(r.load_date): r["count"] for r in spark.read.parquet(root).groupBy("load_date").count().collect()} == {"2022-09-30": 3, "2022-10-01": 4}
