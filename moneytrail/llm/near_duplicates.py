@@ -15,6 +15,11 @@ all members of different classes meet; large ones get new pivots.  Signatures te
 leave it open whether it reaches 80 percent, the texts themselves are compared.
 Similar pairs are linked, and links join documents into classes.
 
+Pivots only save work: in large buckets that hold several classes even then,
+all members of different classes meet, in blocks inside tasks.  Signatures sort
+out who may be similar to whom, the texts decide, and only links that join
+something leave a task, so their number does not grow with that of the pairs.
+
 Texts of fewer than five words count as one run, texts without words as their
 characters; null and empty texts have no copies.  `doc_id` identifies a
 document: rows without one are left out, rows that share one get one class.
@@ -43,6 +48,8 @@ COORDINATES, BANDS, ROWS = 512, 36, 7
 MARGIN = 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
 #: Different orders in which buckets choose their pivots, and the members of a bucket that all meet.
 PIVOTS, SMALL = 5, 4
+#: Most members, and bytes of text, in one of the two parts of a group that meet in a task.
+PART, PART_BYTES = 4000, 8_000_000
 
 SIGNATURE = "struct<marks: binary, bands: array<bigint>>"
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -156,6 +163,89 @@ def _candidates(members: DataFrame) -> DataFrame:
     return pairs.select("a", "b").union(met).distinct()
 
 
+def _joining(classes: np.ndarray, similar_to: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Similar pairs of places, enough to join all that similar pairs connect; those of one class are joined already.
+
+    similar_to: which of the other places are similar to a place.
+    """
+    rest, links = np.arange(len(classes)), []
+    while len(rest):
+        joined = classes[rest] == classes[rest[0]]
+        reached, rest = rest[joined].tolist(), rest[~joined]
+        # Whoever is reached meets all that are not; nobody needs to be reached twice.
+        while reached and len(rest):
+            at = reached.pop()
+            found = rest[similar_to(at, rest)]
+            if len(found):
+                links += [(at, other) for other in found.tolist()]
+                joined = np.isin(classes[rest], classes[found])
+                reached += rest[joined].tolist()
+                rest = rest[~joined]
+    return links
+
+
+def _link_rows(ids: pd.Series, links: list[tuple[int, int]]) -> pd.DataFrame:
+    places = np.array(links, np.int64).reshape(-1, 2)
+    return pd.DataFrame(ids.to_numpy()[places], columns=["a", "b"])
+
+
+def _maybe_similar(block: pd.DataFrame, similar: float) -> pd.DataFrame:
+    """Links between all members of a block that, by their signatures, may be similar to one of another class."""
+    marks, classes = np.frombuffer(b"".join(block["marks"]), np.uint8).reshape(len(block), -1), block["class"].to_numpy()
+    least = ((similar - MARGIN) * (1 - 1 / 256) + 1 / 256) * marks.shape[1]
+
+    def similar_to(at: int, others: np.ndarray) -> np.ndarray:
+        return (np.count_nonzero(marks[others] == marks[at], axis=1) >= least) & (classes[others] != classes[at])
+
+    return _link_rows(block["id"], _joining(np.arange(len(block)), similar_to))
+
+
+def _surely_similar(block: pd.DataFrame, similar: float, counted: bool) -> pd.DataFrame:
+    """Links between the classes of a block, by the runs of words themselves."""
+    runs, counts = zip(*map(runs_of, block["text"]), strict=True)
+    sizes = np.array([len(r) for r in runs])
+    known, numbers = np.unique(np.concatenate(runs), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    weights = [c.astype(float) if counted else np.ones(len(c)) for c in counts]
+    total, own = np.array([w.sum() for w in weights]), np.zeros(len(known))
+
+    def similar_to(at: int, others: np.ndarray) -> np.ndarray:
+        own[numbers[at]] = weights[at]
+        common = np.minimum(own[np.concatenate([numbers[i] for i in others])], np.concatenate([weights[i] for i in others]))
+        own[numbers[at]] = 0
+        shared = np.add.reduceat(common, np.cumsum(sizes[others]) - sizes[others])
+        return shared / (total[at] + total[others] - shared) >= similar
+
+    return _link_rows(block["id"], _joining(block["class"].to_numpy(), similar_to))
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deal out groups of `parts` parts so that every two members of a group meet in a block (`group`, low, high) of two parts."""
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.where("part != other or parts = 1")
+    return dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).drop("part", "other", "parts").repartition(group, "low", "high")
+
+
+def _remaining_links(members: DataFrame, marks: DataFrame, texts: DataFrame, similar: float, counted: bool) -> DataFrame | None:
+    """Links (a, b) between classes that still share a large bucket; None if no classes do.
+
+    members: band, size, id and class of bucket members.
+    """
+    large = members.where(F.col("size") > SMALL)
+    several = large.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("band")
+    large = cut_lineage(large.join(several, "band").select("band", "id", "class", F.ceil(F.col("size") / PART).alias("parts")))
+    if large.isEmpty():
+        return None
+    blocks = _in_blocks(large, "band").join(marks, "id")
+    maybe = blocks.groupBy("band", "low", "high").applyInPandas(lambda block: _maybe_similar(block, similar), "a long, b long")
+    roots = connected_components(cut_lineage(maybe.distinct()))
+    groups = roots.union(roots.select(F.col("root").alias("id"), "root").distinct()).join(large.select("id", "class").distinct(), "id")
+    read = cut_lineage(groups.join(texts, "id"))
+    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum(F.octet_length("text")) / PART_BYTES)).alias("parts")
+    blocks = _in_blocks(read.join(read.groupBy("root").agg(parts), "root"), "root")
+    return cut_lineage(blocks.groupBy("root", "low", "high").applyInPandas(lambda block: _surely_similar(block, similar, counted), "a long, b long"))
+
+
 def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = False) -> DataFrame:
     """`doc_id` and `class_id`, the smallest id among its near duplicates, for every document that has a text.
 
@@ -198,7 +288,11 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
     needed = cut_lineage(texts.join(undecided.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
     read = undecided.join(needed.toDF("a", "left"), "a").join(needed.toDF("b", "right"), "b")
     links = near.where(sure).select("a", "b").union(read.where(similarity("left", "right") >= similar).select("a", "b"))
-    joined = copies.join(connected_components(links).toDF("first", "root"), "first", "left")
+    roots = connected_components(links)
+    more = _remaining_links(members.join(roots, "id", "left").withColumn("class", F.coalesce("root", "id")), marks, texts, similar, counted)
+    if more is not None:
+        roots = connected_components(roots.toDF("a", "b").union(more))
+    joined = copies.join(roots.toDF("first", "root"), "first", "left")
     return joined.groupBy(F.col("id").alias("doc_id")).agg(F.min(F.coalesce("root", "first")).alias("class_id"))
 
 

@@ -48,6 +48,25 @@ def test_near_duplicates_are_one_class(spark):
     assert near_duplicates.classify_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_their_original_resembles_are_one_class(spark, monkeypatch):
+    draw = random.Random(9)
+    words = invented(draw, 404).split()
+    copies = []
+    for _ in range(300):
+        copy = words.copy()
+        for place in draw.sample(range(5, 399), 6):
+            copy[place] = invented(draw, 1) + "x"
+        copies.append(" ".join(copy))
+    original = " ".join(words)
+    assert min(near_duplicates._similarity(original, c, False) for c in copies) >= 0.8
+    docs = spark.createDataFrame([*enumerate(copies), (300, original), (301, invented(draw, 404))], "doc_id long, text string")
+    # Small parts send the group through several blocks.
+    for part in (near_duplicates.PART, 100):
+        monkeypatch.setattr(near_duplicates, "PART", part)
+        classes = dict(map(tuple, near_duplicates.classify_copies(docs).collect()))
+        assert classes == {i: 0 for i in range(301)} | {301: 301}
+
+
 def test_suffix_arrays_equal_sorting():
     draw = random.Random(6)
     for _ in range(500):
