@@ -17,8 +17,13 @@ from moneytrail.sources.catalog import ensure_checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in `lang` where it is missing."""
+    """Drop documents without a recognisable language; fill in `lang` where it is missing.
+
+    If no document has a `lang` to learn from, all texts with a letter stay, and `lang` stays null.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

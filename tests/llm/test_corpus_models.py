@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from moneytrail.llm import language, near_duplicates, neighbours, quality, repeats
 from moneytrail.llm.components import connected_components
 from moneytrail.llm.suffixes import permuted_common_prefixes, suffix_array
@@ -132,6 +133,11 @@ def test_languages_of_held_out_documents(spark):
     assert language.learn_languages(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_documents_without_any_language_to_learn_from_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "日本", None), (3, "12 !?", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (2, None)}
+
+
 def test_quality_of_held_out_documents(spark):
     root = data_root("sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
