@@ -32,16 +32,25 @@ class Rule:
     least: int = 1
 
 
+#: A private key from its first line to its last.  If the last is missing: its header lines, its long base64 lines, the
+#: shorter piece after them and the checksum.  Line breaks may be escaped, lines quoted.
+_NAME, _BREAK, _ENDED = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----", r"""(?:\\[nr]|[\s>"'])""", r"""(?![^\s\\"'])"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {_NAME}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_NAME}"
+    rf"|(?:{_BREAK}*+[A-Z][A-Za-z-]{{2,20}}: [^\n\\]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/]{{30,}}+={{0,2}})++"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/]++={{0,2}}{_ENDED})?+(?:{_BREAK}++=[A-Za-z0-9+/]{{4}}{_ENDED})?+|)"
+)
+
 #: Assigned credentials, cloud access keys, long hex strings; then private keys, platform tokens and signed web tokens.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("platform_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
-RULES_VERSION = "1"
+RULES_VERSION = "1.1"
 
 
 def _spans(text: Column, number: int, rule: Rule) -> Column:
