@@ -296,7 +296,27 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
     return joined.groupBy(F.col("id").alias("doc_id")).agg(F.min(F.coalesce("root", "first")).alias("class_id"))
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Add `_key`, unique for each document: its id or, if that is missing or repeated, a hash beyond usual ids.
+
+    Rows with equal id and text are one document; without an id, those without a text stay apart.
+    """
+    shared = cut_lineage(docs.groupBy(F.col("doc_id").alias("_shared")).count().where("count > 1 or _shared is null").drop("count"))
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    marked = docs.join(shared.where("_shared is not null"), F.col("doc_id") == F.col("_shared"), "left")
+    odd = F.col("_shared").isNotNull() | (F.col("doc_id").isNull() & (F.coalesce("text", F.lit("")) != ""))
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    once = marked.where(odd).dropDuplicates(["doc_id", "text"]).withColumn("_key", hashed)
+    return marked.where(~odd).withColumn("_key", F.col("doc_id").cast("long")).union(once).drop("_shared")
+
+
 def keep_one_of_each(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """Documents without their near duplicates: the one with the smallest id of each class stays, texts without copies too."""
-    others = classify_copies(docs, similar).where("doc_id != class_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Documents without their near duplicates: the one with the smallest id of each class stays, texts without copies too.
+
+    Rows without an id are compared as well, and rows loaded twice stay once.
+    """
+    keyed = _with_keys(docs)
+    classes = classify_copies(keyed.select(F.col("_key").alias("doc_id"), "text"), similar)
+    others = classes.where("doc_id != class_id").select(F.col("doc_id").alias("_copy"))
+    return keyed.join(others, F.col("_key") == F.col("_copy"), "left_anti").select(*docs.columns)

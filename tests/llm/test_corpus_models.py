@@ -45,10 +45,20 @@ def test_near_duplicates_are_one_class(spark):
     assert classes == {9: 3, 3: 3, 4: 3, 5: 5, 6: 6, 10: 2, 2: 2, 11: 11}
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {3, 5, 6, 7, 8, 2, 11, None}
+    assert {r.doc_id for r in kept.collect()} == {3, 5, 6, 7, 8, 2, 11}
     assert near_duplicates.classify_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_are_kept_once(spark):
+    draw = random.Random(11)
+    twice, unnamed, other = (invented(draw, 50) for _ in range(3))
+    rows = [(1, twice), (1, twice), (2, other), (2, unnamed), (None, unnamed), (None, unnamed), (None, None), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(t or "" for _, t in kept) == sorted(["", "", twice, unnamed, other])
+    assert {(1, twice), (2, other), (None, None), (3, None)} <= set(kept)
+
+
 def test_copies_that_only_their_original_resembles_are_one_class(spark, monkeypatch):
     draw = random.Random(9)
     words = invented(draw, 404).split()
