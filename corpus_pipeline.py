@@ -34,8 +34,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    return contamination.remove_contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Drop documents that hold passages of the benchmark.
+
+    Items shorter than a window, such as "yes", stand in many clean documents and are no reason to drop one.
+    """
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    return contamination.remove_contaminated(docs, benchmark.where(n_words >= contamination.WINDOW))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -148,6 +148,14 @@ def test_documents_without_any_language_to_learn_from_stay(spark):
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (2, None)}
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch_dir):
+    passage = "é one two three four five six seven eight nine"
+    root = os.path.join(scratch_dir, "short-items")
+    spark.createDataFrame([(1, "yes"), (2, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Yes, it is."), (2, f"so {passage} ten"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, root).collect()} == {1, 3}
+
+
 def test_quality_of_held_out_documents(spark):
     root = data_root("sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
