@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_rows(df: DataFrame, compression: str = "zstd") -> DataFrame:
+    """Write `df` as Parquet into the shared checkpoint folder and continue from those files.
+
+    Like `cut_lineage`, but later steps read only the columns and rows they
+    need.  Column names must be distinct, and the order of rows is not kept.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/rows-{uuid.uuid4()}"
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     if "." in name:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
