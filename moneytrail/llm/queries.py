@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import bpe, chat, contamination, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
+from moneytrail.llm import bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -137,3 +137,9 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_spans", zero).alias("n_spans"),
         F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
     )
+
+
+def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it is the one that stays."""
+    found = exact_copies.find_exact_copies(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
