@@ -6,10 +6,12 @@ compared without storing the corpus twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
+from moneytrail.llm import alignment, bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -143,3 +145,15 @@ def document_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts of every document, and whether it is the one that stays."""
     found = exact_copies.find_exact_copies(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, root: str, byte_level_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its token pairs are.
+
+    The default vocabularies are those in the folder that TOKENIZER_DIR names.
+    """
+    files = byte_level_file or bpe.default_vocabulary(), piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_documents(_table(spark, root, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
