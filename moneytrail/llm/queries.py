@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import alignment, bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets
+from moneytrail.llm import alignment, bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets, vector_codes
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -157,3 +157,13 @@ def document_token_alignment(spark: SparkSession, root: str, byte_level_file: st
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     found = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Product code of every embedding, its error, and the summed error of all embeddings with its label."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    codes, codebooks = vector_codes.learn_codes(vectors, order_by="vec_id")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
