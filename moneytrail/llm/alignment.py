@@ -37,9 +37,9 @@ from moneytrail.llm.bpe import byte_letters
 from moneytrail.sources.catalog import store_rows
 
 #: Characters of text that are aligned at once.
-SLICE = 3_000_000
+SLICE = 1_000_000
 #: Segments after which a worker forgets the encoded ones and starts anew.
-KNOWN_SEGMENTS = 400_000
+KNOWN_SEGMENTS = 300_000
 #: A space and what follows up to the next space behind a visible character; neither side has a token across that border.
 SEGMENT = re.compile(r" [^ ]*(?:(?<!\S) [^ ]*)*")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
