@@ -1,10 +1,10 @@
 """Cleaning of inter-bank payments into the silver payments table.
 
-Steps, in order: keep positive amounts, parse the payment minute, send rows
-with an unusable time or label to quarantine, flag cross-currency and
-high-value wires, relabel large cross-bank wires that meet enough watch-list
-and amount signals, set the risk flag, collapse duplicates on the payment key
-and stamp lineage.  Each step is a plain DataFrame function so that callers can
+Steps, in order: keep positive amounts, parse the payment minute, flag
+cross-currency and high-value wires, relabel large cross-bank wires that meet
+enough watch-list and amount signals (even from a missing label), send rows
+with an unusable time or label to quarantine, set the risk flag, collapse
+duplicates on the payment key and stamp lineage.  Each step is a plain DataFrame function so that callers can
 reuse one of them (the streaming cleaner does).
 """
 
@@ -84,7 +84,7 @@ def parse_transactions(df: DataFrame) -> DataFrame:
 
 def validity(df: DataFrame) -> Column:
     """A parsed row is usable when it has a time and a 0/1 label."""
-    return F.col("timestamp").isNotNull() & F.col("is_laundering").isin(0, 1)
+    return F.coalesce(F.col("timestamp").isNotNull() & F.col("is_laundering").isin(0, 1), F.lit(False))
 
 
 def quarantine_reason() -> Column:
@@ -184,6 +184,20 @@ def stamp_lineage(df: DataFrame, version: str = "v2.0") -> DataFrame:
     return df.withColumns({"pipeline_version": F.lit(version), "silver_processed_at": F.current_timestamp()})
 
 
+def flag_and_validate(
+    raw: DataFrame, watch_banks: DataFrame, watch_accounts: DataFrame, high_value: float = 100_000, risk_threshold: float = 50_000
+) -> tuple[DataFrame, DataFrame]:
+    """Raw payments to (flagged and relabelled valid rows, quarantined rows), before deduplication.
+
+    Labels are added first, so a wire without a label is kept when the signals label it.
+    """
+    parsed = parse_transactions(drop_nonpositive(raw))
+    flagged = flag_high_value_wire(flag_cross_currency(parsed), high_value)
+    relabelled = augment_wire_labels(flagged, watch_banks, watch_accounts)
+    quarantine = relabelled.where(~validity(relabelled)).select(*parsed.columns, quarantine_reason().alias("reject_reason"))
+    return flag_risk(relabelled.where(validity(relabelled)), risk_threshold), quarantine
+
+
 def clean_transactions(
     raw: DataFrame,
     watch_banks: DataFrame,
@@ -198,12 +212,7 @@ def clean_transactions(
     Normally the input is one snapshot.  With `per_snapshot`, several load
     dates are cleaned side by side, each deduplicated on its own.
     """
-    parsed = parse_transactions(drop_nonpositive(normalize_columns(raw)))
-    quarantine = parsed.where(~validity(parsed)).withColumn("reject_reason", quarantine_reason())
-    valid = parsed.where(validity(parsed))
-    flagged = flag_high_value_wire(flag_cross_currency(valid), high_value)
-    relabelled = augment_wire_labels(flagged, watch_banks, watch_accounts)
-    risky = flag_risk(relabelled, risk_threshold)
+    risky, quarantine = flag_and_validate(normalize_columns(raw), watch_banks, watch_accounts, high_value, risk_threshold)
     deduped = dedupe_payments(risky, PAYMENT_KEY + (["load_date"] if per_snapshot else []))
     silver = stamp_lineage(deduped.select(*SILVER_PAYMENT_COLUMNS), version)
     return silver, quarantine

@@ -20,7 +20,7 @@ from moneytrail.operators import marts
 from moneytrail.operators import sampling
 from moneytrail.operators import scoring
 from moneytrail.operators.alerts import tier_summary
-from moneytrail.sources.catalog import cut_lineage, lake_dir
+from moneytrail.sources.catalog import cut_lineage, lake_dir, new_stamp, newest_complete
 from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows
 
 log = logging.getLogger("moneytrail")
@@ -68,18 +68,18 @@ def aml_features(spark: SparkSession, root: str, payment_format: str | None = No
 
 
 def save_forest(spark: SparkSession, forest: iforest.IsolationForest, name: str) -> str:
-    """Store the fitted trees (a few hundred nodes each) as a Parquet table."""
-    path = f"{lake_dir(spark)}/models/{name}"
+    """Store the fitted trees (a few hundred nodes each) as the newest version of a model."""
+    path = f"{lake_dir(spark)}/models/{name}/version-{new_stamp()}"
     nodes = forest.to_pandas()
     nodes["features"] = ",".join(forest.features)
     nodes["sample_size"] = forest.sample_size
     nodes["max_depth"] = forest.max_depth
-    spark.createDataFrame(nodes).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(nodes).write.parquet(path)
     return path
 
 
 def load_forest(spark: SparkSession, name: str) -> iforest.IsolationForest:
-    pdf = spark.read.parquet(f"{lake_dir(spark)}/models/{name}").toPandas()
+    pdf = spark.read.parquet(newest_complete(spark, f"{lake_dir(spark)}/models/{name}/version-*")).toPandas()
     features = pdf["features"].iloc[0].split(",")
     return iforest.IsolationForest.from_nodes(
         pdf, features, int(pdf["sample_size"].iloc[0]), int(pdf["max_depth"].iloc[0])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 
@@ -17,14 +18,13 @@ from moneytrail.plans import silver
 from moneytrail.sources.catalog import (
     append_table,
     cut_lineage,
-    ensure_namespace,
     export_snapshot,
+    newest_export,
     replace_table,
     source_dir,
     source_table,
     table_exists,
 )
-from moneytrail.sources.landing import newest_partition_date
 
 log = logging.getLogger("moneytrail")
 
@@ -83,12 +83,10 @@ def refresh_silver_if_new(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, root: str, table_name: str) -> DataFrame:
-    """Replace a catalog table with the newest dated Parquet folder under root."""
-    newest = newest_partition_date(spark, root)
-    rows = spark.read.parquet(f"{root.rstrip('/')}/load_date={newest}")
-    stored = replace_table(rows, table_name)
-    count = stored.count()
-    return spark.createDataFrame([(table_name, newest, count)], "table_name string, snapshot_date date, row_count bigint")
+    """Replace a catalog table with the newest dated Parquet export under root."""
+    path, newest = newest_export(spark, root)
+    count = replace_table(spark.read.parquet(path), table_name).count()
+    return spark.createDataFrame([(table_name, dt.date.fromisoformat(newest), count)], "table_name string, snapshot_date date, row_count bigint")
 
 
 def add_column(spark: SparkSession, table_name: str, column: str, data_type: str) -> None:
@@ -111,6 +109,11 @@ def merge_column(spark: SparkSession, table_name: str, updates: DataFrame, key:
     return replace_table(merged, table_name)
 
 
+def gold_table(mart: str, root: str) -> str:
+    """Name of the stored mart of one source folder."""
+    return source_table(f"{GOLD_NAMESPACE}.{mart}", root)
+
+
 def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every gold mart in full from the stored silver tables."""
     for source, build in SILVER_BUILDERS.items():
@@ -119,10 +122,9 @@ def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
     txns = spark.table(silver.silver_table("payments", root))
     accounts = spark.table(silver.silver_table("bank_accounts", root))
     prices = spark.table(silver.silver_table("price_bars", root))
-    ensure_namespace(spark, f"{GOLD_NAMESPACE}.x")
     counts = []
     for name, mart in gold.gold_marts(txns, accounts, prices).items():
-        stored = replace_table(mart, f"{GOLD_NAMESPACE}.{name}")
+        stored = replace_table(mart, gold_table(name, root))
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
@@ -172,7 +174,7 @@ def daily_refresh_flow(spark: SparkSession, root: str) -> DataFrame:
     step("build_gold_marts", lambda: build_gold_marts(spark, root).count())
 
     def mart_tests():
-        marts = {name: spark.table(f"{GOLD_NAMESPACE}.{name}") for name in gold.GOLD_MART_NAMES}
+        marts = {name: spark.table(gold_table(name, root)) for name in gold.GOLD_MART_NAMES}
         return dq.run_mart_tests(marts).where(~F.col("passed")).count()
 
     step("mart_tests", mart_tests)

@@ -69,22 +69,22 @@ def silver_balance_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean the newest payments snapshot, gate it, store it and export it.
 
-    Rows failing the time or label check go to the quarantine table.  The
-    cleaned rows are checkpointed once, so the gate, the table and the export
-    all see the same rows (and the same processing time).  The gate raises
-    before anything is written if a row breaks amount > 0, a non-NULL time or a
-    0/1 label.
+    Rows failing the time or label check go to the quarantine table.  The new
+    version of the table is written once and gated before the table points to
+    it: if a row breaks amount > 0, a non-NULL time or a 0/1 label, the job
+    fails and the former table stays.
     """
     silver, quarantine = silver_transaction_parts(spark, root)
-    silver = cut_lineage(silver)
-    dq.run_checks(silver, dq.SILVER_PAYMENT_GATE, on_fail="raise", suite="silver_transactions")
-    audit = pay.label_audit(silver).first()
-    log.info("silver payments label audit: %s", audit.asDict() if audit else {})
+
+    def gate(rows: DataFrame) -> None:
+        dq.run_checks(rows, dq.SILVER_PAYMENT_GATE, on_fail="raise", suite="silver_transactions")
+        log.info("silver payments label audit: %s", pay.label_audit(rows).first().asDict())
+
+    stored = replace_table(silver, silver_table("payments", root), check=gate)
     replace_table(quarantine, source_table(QUARANTINE_TABLE, root))
-    stored = replace_table(silver, silver_table("payments", root))
-    load_date = silver.select(F.max("load_date")).first()[0]
+    load_date = stored.select(F.max("load_date")).first()[0]
     if load_date is not None:
-        export_snapshot(silver, f"{source_dir(spark, root)}/silver_transactions", load_date)
+        export_snapshot(stored, f"{source_dir(spark, root)}/silver_transactions", load_date)
     return stored
 
 
@@ -161,14 +161,17 @@ pay_newest AS (
        + CASE WHEN amount_paid % 1000 < 1 THEN 1 ELSE 0 END
        + CASE WHEN amount_paid > 1000000 AND from_bank <> to_bank THEN 1 ELSE 0 END
        + CASE WHEN account IN (SELECT account FROM watch_accounts) THEN 1 ELSE 0 END) AS signal_count
-  FROM pay_parsed WHERE timestamp IS NOT NULL AND is_laundering IN (0, 1)
-), pay_relabelled AS (
+  FROM pay_parsed
+), pay_labelled AS (
   SELECT * REPLACE (
       CASE WHEN payment_format = 'Wire' AND from_bank <> to_bank AND amount_paid > 200000 AND signal_count >= 2
-           THEN 1 ELSE is_laundering END AS is_laundering),
+           THEN 1 ELSE is_laundering END AS is_laundering)
+  FROM pay_flagged
+), pay_relabelled AS (
+  SELECT *,
       coalesce(is_cross_currency OR is_high_value_wire
                OR (payment_format IN ('Wire', 'ACH') AND amount_paid > 50000), false) AS risk_flag
-  FROM pay_flagged
+  FROM pay_labelled WHERE timestamp IS NOT NULL AND is_laundering IN (0, 1)
 ), silver_transactions AS (
   SELECT * EXCLUDE (rn, signal_count) FROM (
     SELECT *, row_number() OVER (

@@ -1,7 +1,9 @@
 """Catalog tables, exported snapshots and checkpoint folders.
 
-Tables are replaced in full (`saveAsTable` with overwrite), so a rerun leaves
-the same state.  Exports and lineage cuts live in shared folders named by the
+Tables are replaced in full, so a rerun leaves the same state.  Every
+replacement writes a new folder and only then points the table to it: jobs that
+are reading the former version keep its files, and a job that fails half-way
+changes nothing.  Former versions stay until their owner removes them.  Exports and lineage cuts live in shared folders named by the
 session: `spark.moneytrail.lake.dir` for exports (default: an `_exports` folder
 in the warehouse) and `spark.checkpoint.dir` for checkpoints.
 """
@@ -11,13 +13,19 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import threading
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger("moneytrail")
 
 LAKE_CONF = "spark.moneytrail.lake.dir"
+#: Jobs of one application may replace the same table side by side.
+_catalog_lock = threading.Lock()
 
 
 def lake_dir(spark: SparkSession) -> str:
@@ -90,40 +98,67 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds the versions of a table."""
     return f"{lake_dir(spark)}/tables/{name.replace('.', '/')}"
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Create the namespace if needed and replace the table with `df`'s rows.
+def newest_complete(spark: SparkSession, pattern: str) -> str | None:
+    """Last folder in name order that matches `pattern` and was written to its end; None without one."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((status.getPath().getParent().toString() for status in found), default=None)
 
-    Tables live at explicit paths under the lake folder, so replacing one
-    works the same whether or not the catalog still lists it (a session
-    catalog forgets tables; the files stay).
+
+def new_stamp() -> str:
+    """Name part that sorts by time and is never given twice."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the catalog's table read `path`; only a change of columns creates it anew."""
+    with _catalog_lock:
+        if spark.catalog.tableExists(name):
+            if spark.table(name).schema.simpleString() == schema.simpleString():
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(name)
+                return
+            spark.sql(f"DROP TABLE {name}")
+        ensure_namespace(spark, name)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
+def replace_table(df: DataFrame, name: str, check: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Write `df` as the newest version of a table, and return the rows of that version.
+
+    `check` sees the written rows first; if it raises, the table stays as it was.
     """
     spark = df.sparkSession
-    ensure_namespace(spark, name)
-    df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
-    return spark.table(name)
+    path = f"{table_location(spark, name)}/version-{new_stamp()}"
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    if check:
+        check(stored)
+    _point_table(spark, name, path, stored.schema)
+    return stored
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Add rows to the newest version of a table, or start it with them."""
     spark = df.sparkSession
-    ensure_namespace(spark, name)
-    df.write.mode("append").format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
+    if not attach_table(spark, name):
+        return replace_table(df, name)
+    df.select(*spark.table(name).columns).write.insertInto(name)
     return spark.table(name)
 
 
 def attach_table(spark: SparkSession, name: str) -> bool:
-    """Register a table whose files exist at its lake path but which the catalog forgot."""
+    """Whether a table exists; one whose files exist but which the catalog forgot is registered again."""
     if spark.catalog.tableExists(name):
         return True
-    try:
-        stored = spark.read.parquet(table_location(spark, name))
-    except Exception:
-        return False
-    ensure_namespace(spark, name)
-    spark.catalog.createTable(name, path=table_location(spark, name), source="parquet", schema=stored.schema)
-    return True
+    path = newest_complete(spark, f"{table_location(spark, name)}/version-*")
+    if path:
+        _point_table(spark, name, path, spark.read.parquet(path).schema)
+    return path is not None
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -131,7 +166,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def export_snapshot(df: DataFrame, root: str, load_date) -> str:
-    """Overwrite one dated Snappy Parquet folder and return its path."""
-    path = f"{root.rstrip('/')}/load_date={load_date}"
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    """Write a Snappy Parquet export of one date and return its folder; earlier exports of that date stay."""
+    path = f"{root.rstrip('/')}/load_date={load_date}/export={new_stamp()}"
+    df.write.option("compression", "snappy").parquet(path)
     return path
+
+
+def newest_export(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and date of the newest complete export under `root`."""
+    path = newest_complete(spark, f"{root.rstrip('/')}/load_date=*/export=*")
+    if path is None:
+        raise FileNotFoundError(f"no complete export under {root}")
+    return path, path.split("/load_date=")[-1].split("/")[0]

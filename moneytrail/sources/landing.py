@@ -10,8 +10,6 @@ would rename or corrupt them.
 
 from __future__ import annotations
 
-import datetime as dt
-import re
 from typing import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -27,10 +25,6 @@ PAYMENT_CSV_SCHEMA = (
 PRICE_FEED_COLUMNS = ["date", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
 
 
-# The load date in the path of a landed file.
-FOLDER_DATE = re.compile(r"/load_date=(\d{4}-\d{2}-\d{2})/")
-
-
 class EmptyFeedsError(RuntimeError):
     pass
 
@@ -110,9 +104,3 @@ def land_price_feeds(feeds: Mapping[str, DataFrame], root: str, load_date, sourc
     if stacked.isEmpty():
         raise EmptyFeedsError("every price feed is empty; nothing landed")
     return land_raw(stacked, [root], load_date, source, version=None)
-
-
-def newest_partition_date(spark: SparkSession, root: str):
-    """Greatest `load_date=` folder under root, from the file listing alone: no file is opened."""
-    listed = spark.read.schema("load_date date").parquet(root).inputFiles()
-    return max(dt.date.fromisoformat(found[1]) for found in map(FOLDER_DATE.search, listed) if found)

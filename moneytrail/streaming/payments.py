@@ -8,6 +8,8 @@
   minute seen minus 4 days).  Rows behind the watermark are dropped as late.
   Output is written per batch id and the stream checkpoint records committed
   batches, so a restart neither repeats nor loses rows.
+* The other streams clean the payments themselves unless they are given the
+  folder `cleaned` that a running cleaning stream fills.
 * The daily summary and the queue read the cleaned rows as a stream and upsert
   their tables in `foreachBatch`; a commit log keyed by batch id makes a
   re-executed batch a no-op.
@@ -44,6 +46,8 @@ from moneytrail.sources.catalog import (
     append_table,
     cut_lineage,
     lake_dir,
+    new_stamp,
+    newest_complete,
     replace_table,
     source_dir,
     source_key,
@@ -126,16 +130,6 @@ def read_payment_stream(
     return stream.where(F.col("load_date") == F.lit(snapshot).cast("date"))
 
 
-def clean_batch(batch: DataFrame, watch_banks: DataFrame, watch_accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Silver rules on one micro-batch: (flagged, relabelled valid rows; quarantined rows)."""
-    parsed = pay.parse_transactions(pay.drop_nonpositive(batch))
-    quarantine = parsed.where(~pay.validity(parsed)).withColumn("reject_reason", pay.quarantine_reason())
-    valid = parsed.where(pay.validity(parsed))
-    flagged = pay.flag_high_value_wire(pay.flag_cross_currency(valid))
-    risky = pay.flag_risk(pay.augment_wire_labels(flagged, watch_banks, watch_accounts)).select(*STREAM_COLUMNS)
-    return risky, quarantine
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -168,15 +162,18 @@ def dedupe_against_state(spark: SparkSession, rows: DataFrame, state_path: str,
 
 
 def run_clean_payments(
-    spark: SparkSession, root: str, snapshot: str = "2022-10-01", max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, snapshot: str = "2022-10-01", max_files_per_trigger: int | None = None, reader: str = "clean_payments"
 ) -> str:
     """Process every available payment file once; return the cleaned sink folder.
 
+    Sink, state and checkpoint belong to one `reader`, so several streams may
+    clean the same source side by side.
+
     Each micro-batch writes its rows, quarantined rows and emitted keys under
     its own batch id, so a re-executed batch replaces exactly its own output
     and the stream checkpoint makes a restart skip committed batches.
     """
-    base = source_dir(spark, root)
+    base = f"{source_dir(spark, root)}/{reader}"
     sink = f"{base}/{SILVER_STREAM_DIR}"
     quarantine_sink = f"{base}/{QUARANTINE_STREAM_DIR}"
     state_path = f"{base}/{STATE_DIR}"
@@ -184,7 +181,8 @@ def run_clean_payments(
     watch_accounts = tables.read(spark, root, "watch_accounts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, quarantine = clean_batch(batch, watch_banks, watch_accounts)
+        rows, quarantine = pay.flag_and_validate(batch, watch_banks, watch_accounts)
+        rows = rows.select(*STREAM_COLUMNS)
         quarantine.write.mode("overwrite").parquet(f"{quarantine_sink}/batch_id={batch_id}")
         fresh = cut_lineage(dedupe_against_state(spark, rows, state_path, batch_id))
         fresh.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
@@ -194,7 +192,7 @@ def run_clean_payments(
     query = (
         read_payment_stream(spark, root, snapshot, max_files_per_trigger)
         .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint_location(spark, "clean_payments", root))
+        .option("checkpointLocation", checkpoint_location(spark, f"{reader}_cleaning", root))
         .trigger(availableNow=True)
         .start()
     )
@@ -222,7 +220,7 @@ def _commit(spark: SparkSession, log_table: str, batch_id: int) -> None:
     append_table(spark.createDataFrame([(batch_id,)], "batch_id long"), log_table)
 
 
-def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, root: str, cleaned: str | None = None) -> DataFrame:
     """Daily summary kept current from the cleaned stream.
 
     Each micro-batch names the days it touches; those days are recomputed
@@ -230,7 +228,7 @@ def stream_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     replace their previous rows.  A day stops changing once the watermark has
     passed its end, because later rows for it are dropped as late upstream.
     """
-    sink = run_clean_payments(spark, root)
+    sink = cleaned or run_clean_payments(spark, root, reader="daily_summary")
     summary_table, log_table = source_table(SUMMARY_TABLE, root), source_table("streams.daily_summary_commits", root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -280,7 +278,7 @@ def _merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
+def stream_investigation_queue(spark: SparkSession, root: str, cleaned: str | None = None) -> DataFrame:
     """Investigation queue kept current as cleaned payments arrive.
 
     Per-account flagged statistics are additive, so each micro-batch's
@@ -289,7 +287,7 @@ def stream_investigation_queue(spark: SparkSession, root: str) -> DataFrame:
     """
     from moneytrail.plans.silver import silver_account_rows
 
-    sink = run_clean_payments(spark, root)
+    sink = cleaned or run_clean_payments(spark, root, reader="investigation_queue")
     accounts = cut_lineage(silver_account_rows(spark, root))
     queue_table, stats_table = source_table(QUEUE_TABLE, root), source_table(QUEUE_STATS_TABLE, root)
     log_table = source_table("streams.queue_commits", root)
@@ -385,35 +383,39 @@ def score_frozen(rows: DataFrame, forest, frozen: dict, corridors: DataFrame, qu
 
 
 def stored_payment_model(spark: SparkSession, root: str):
-    """The frozen payment model of a source folder: fitted on its stored silver table once, loaded afterwards."""
+    """The frozen payment model of a source folder: fitted once for each load date of its stored silver table."""
     from moneytrail.plans.detection import load_forest, save_forest
     from moneytrail.plans.silver import build_silver_transactions, silver_account_rows, silver_table
 
-    name = f"payment_stream_{source_key(root)}"
-    folder = f"{source_dir(spark, root)}/{MODEL_DIR}"
-    if not _exists(spark, f"{folder}/statistics"):
-        payments = silver_table("payments", root)
-        if not table_exists(spark, payments):
-            build_silver_transactions(spark, root)
-        forest, frozen, corridors, queue = frozen_payment_model(spark, spark.table(payments), silver_account_rows(spark, root))
+    payments = silver_table("payments", root)
+    txns = spark.table(payments) if table_exists(spark, payments) else build_silver_transactions(spark, root)
+    load_date = txns.select(F.max("load_date")).first()[0]
+    name = f"payment_stream_{source_key(root)}_{load_date}"
+    models = f"{source_dir(spark, root)}/{MODEL_DIR}/load_date={load_date}"
+    statistics = newest_complete(spark, f"{models}/*/statistics")
+    if statistics is None:
+        forest, frozen, corridors, queue = frozen_payment_model(spark, txns, silver_account_rows(spark, root))
         save_forest(spark, forest, name)
-        corridors.write.mode("overwrite").parquet(f"{folder}/corridors")
-        queue.write.mode("overwrite").parquet(f"{folder}/queue")
+        folder = f"{models}/{new_stamp()}"
+        corridors.write.parquet(f"{folder}/corridors")
+        queue.write.parquet(f"{folder}/queue")
         # Written last: a fit that was cut short is repeated.
         schema = ", ".join(f"{key} double" for key in frozen)
-        spark.createDataFrame([tuple(frozen.values())], schema).write.mode("overwrite").parquet(f"{folder}/statistics")
-    frozen = spark.read.parquet(f"{folder}/statistics").first().asDict()
+        statistics = f"{folder}/statistics"
+        spark.createDataFrame([tuple(frozen.values())], schema).write.parquet(statistics)
+    folder = statistics.removesuffix("/statistics")
+    frozen = spark.read.parquet(statistics).first().asDict()
     return load_forest(spark, name), frozen, spark.read.parquet(f"{folder}/corridors"), spark.read.parquet(f"{folder}/queue")
 
 
-def stream_score_payments(spark: SparkSession, root: str) -> DataFrame:
+def stream_score_payments(spark: SparkSession, root: str, cleaned: str | None = None) -> DataFrame:
     """Tiered alerts for streaming payments, scored by the stored forest.
 
     Each micro-batch writes its alerts under its own batch id, so a repeated
     batch replaces its own output.
     """
     model = stored_payment_model(spark, root)
-    sink = run_clean_payments(spark, root)
+    sink = cleaned or run_clean_payments(spark, root, reader="score_payments")
     out = f"{source_dir(spark, root)}/{ALERTS_DIR}"
 
     def score(batch: DataFrame, batch_id: int) -> None:

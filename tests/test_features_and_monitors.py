@@ -95,11 +95,30 @@ def test_feeds_are_stacked_under_their_tickers(spark):
         landing.combine_price_feeds({}, "test")
 
 
-def test_an_export_replaces_only_its_own_date(spark, scratch_dir):
+def test_a_new_export_leaves_the_files_of_earlier_ones(spark, scratch_dir):
     root = f"{scratch_dir}/snapshots"
-    catalog.export_snapshot(spark.range(3), root, "2022-09-30")
     catalog.export_snapshot(spark.range(5), root, "2022-10-01")
-    path = catalog.export_snapshot(spark.range(4), root, "2022-10-01")
-    assert path.endswith("load_date=2022-10-01")
-    assert landing.newest_partition_date(spark, root) == dt.date(2022, 10, 1)
-    assert {str(r.load_date): r["count"] for r in spark.read.parquet(root).groupBy("load_date").count().collect()} == {"2022-09-30": 3, "2022-10-01": 4}
+    reading = spark.read.parquet(catalog.newest_export(spark, root)[0])
+    catalog.export_snapshot(spark.range(4), root, "2022-10-01")
+    catalog.export_snapshot(spark.range(3), root, "2022-09-30")
+    path, date = catalog.newest_export(spark, root)
+    assert date == "2022-10-01" and spark.read.parquet(path).count() == 4
+    assert reading.count() == 5
+
+
+def test_a_replaced_table_keeps_its_readers_and_a_failed_check_keeps_the_table(spark):
+    first = catalog.replace_table(spark.range(5), "scratch.versions")
+    named = spark.table("scratch.versions")
+    catalog.replace_table(spark.range(3), "scratch.versions")
+    assert (first.count(), named.count(), spark.table("scratch.versions").count()) == (5, 5, 3)
+
+    def refuse(rows):
+        raise ValueError(rows.count())
+
+    with pytest.raises(ValueError):
+        catalog.replace_table(spark.range(9), "scratch.versions", check=refuse)
+    assert spark.table("scratch.versions").count() == 3
+    catalog.replace_table(spark.range(2).withColumn("more", F.lit("x")), "scratch.versions")
+    catalog.append_table(spark.range(1).withColumn("more", F.lit("y")), "scratch.versions")
+    spark.sql("DROP TABLE scratch.versions")
+    assert catalog.table_exists(spark, "scratch.versions") and spark.table("scratch.versions").count() == 3
