@@ -2,7 +2,13 @@
 
 `STAGES` names the stages in order.  Each is a function of (spark, docs, root):
 `docs` is what the stage before kept, `root` the folder of landed tables.  All
-but the last return documents with the columns they came with.
+but the last return documents with the columns they came with, whatever other
+columns these are.
+
+Rows that repeat another one's id or text count as copies, of which one stays;
+documents without an id are compared like others.  A null text, or one without
+a letter, has no language and goes in the first stage.  Very long texts are
+handled whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("doc.lang", "lang_pred").alias("lang")
+    return found.select(*(lang if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,22 +43,31 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark.
 
-    Items shorter than a window, such as "yes", stand in many clean documents and are no reason to drop one.
+    Items shorter than a window, such as "yes", stand in many clean documents;
+    they are cut out of the texts instead.
     """
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    return contamination.remove_contaminated(docs, benchmark.where(n_words >= contamination.WINDOW))
+    is_short = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) < contamination.WINDOW
+    kept = contamination.remove_contaminated(docs, benchmark.where(~is_short))
+    short = benchmark.where(is_short)
+    return kept if short.isEmpty() else _with_length(contamination.cut_contaminated_spans(kept, short))
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    """Documents whose `n_chars`, if they have one, is that of their text."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    redacted = secrets.redact(docs, secrets.scan_unseen(docs))
-    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return _with_length(secrets.redact(docs, secrets.scan_unseen(docs)))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add token ids and their number."""
-    return bpe.encode_documents(docs, bpe.default_vocabulary())
+    """Add token ids and their number, and whether they decode to the text again."""
+    return bpe.encode_verified(docs, bpe.default_vocabulary())
 
 
 STAGES = [

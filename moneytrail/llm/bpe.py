@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 #: Contractions, letters, numbers, other signs, trailing space: the words that byte-level vocabularies are built on.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a Python worker keeps at hand; the oldest half goes when it is full.
-WORD_CACHE = 600_000
+WORD_CACHE = 120_000
 #: Looked-up arcs that a Python worker keeps at hand.
-OPEN_ARCS = 500_000
+OPEN_ARCS = 120_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -209,6 +209,17 @@ class Tokenizer:
 
         return both(F.coalesce(text, F.lit("")))
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """Struct of `token_ids` and whether they decode to the text again; the decoded text stays in the worker."""
+        shared = self._shared
+
+        @F.pandas_udf("struct<token_ids: binary, decodes: boolean>")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(shared.value.encode)
+            return pd.DataFrame({"token_ids": ids, "decodes": [shared.value.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
+
+        return both(F.coalesce(text, F.lit("")))
+
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False) -> DataFrame:
     """Add `token_ids` (binary), `n_tokens` and, if asked for, `decoded` to documents with a `text`.
@@ -222,3 +233,10 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False
     else:
         out = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
     return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
+def encode_verified(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """Add `token_ids`, `n_tokens` and `decodes`, whether the ids decode to the text again (a null text counts as empty)."""
+    both = Tokenizer(docs.sparkSession, vocabulary_file).encode_and_verify(F.col("text"))
+    out = docs.withColumns({"token_ids": both["token_ids"], "decodes": both["decodes"]})
+    return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))

@@ -9,7 +9,7 @@ import numpy as np
 
 import corpus_pipeline
 from moneytrail.llm import language, near_duplicates, neighbours, quality, repeats
-from moneytrail.llm.components import connected_components
+from moneytrail.operators.graph import connected_components
 from moneytrail.llm.suffixes import permuted_common_prefixes, suffix_array
 from tests.conftest import data_root
 
@@ -153,7 +153,8 @@ def test_short_benchmark_items_drop_no_documents(spark, scratch_dir):
     root = os.path.join(scratch_dir, "short-items")
     spark.createDataFrame([(1, "yes"), (2, passage)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "Yes, it is."), (2, f"so {passage} ten"), (3, None)], "doc_id long, text string")
-    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, root).collect()} == {1, 3}
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_benchmark_passages(spark, docs, root).collect()}
+    assert kept == {1: ", it is.", 3: None}
 
 
 def test_quality_of_held_out_documents(spark):
