@@ -313,6 +313,46 @@ def column_anomalies(df: DataFrame, column: str, period: Column, window: int = 7
     )
 
 
+#: Changes that are ordinary whatever the earlier runs looked like, as a share of the usual value or, for shares, as they are.
+RUN_TOLERANCE = {"accounts": 0.03, "null_share": 0.01, "mean": 0.01, "min": 0.01, "max": 0.01}
+
+
+def run_drift(runs: DataFrame, column: str, run: str, entity: str, history: int = 14, limit: float = 5.0) -> DataFrame:
+    """Compare each run's scores with those of the runs before it.
+
+    `runs` holds one row per run and entity.  Repeated rows and reruns count
+    once: an entity with several scores in a run keeps the highest.  Per run,
+    the number of entities, the share without a score, and the mean, lowest and
+    highest score are set against the median of the last `history` runs, however
+    many days lie between them.  Distance is measured in median deviations, so
+    one bad run neither hides the next nor makes a good one look bad.
+    """
+    once = runs.groupBy(run, entity).agg(F.max(column).alias(column))
+    per_run = once.groupBy(run).agg(
+        F.count("*").cast("double").alias("accounts"),
+        (F.count_if(F.col(column).isNull()) / F.count("*")).alias("null_share"),
+        F.avg(column).alias("mean"),
+        F.min(column).cast("double").alias("min"),
+        F.max(column).cast("double").alias("max"),
+    )
+    long = per_run.unpivot(run, list(RUN_TOLERANCE), "metric", "value")
+    before = Window.partitionBy("metric").orderBy(run).rowsBetween(-history, -1)
+    usual = long.withColumn("_before", F.collect_list("value").over(before)).withColumn("usual_value", _median(F.col("_before")))
+    spread = 1.4826 * _median(F.transform("_before", lambda v: F.abs(v - F.col("usual_value"))))
+    tolerance = F.create_map(*(F.lit(x) for pair in RUN_TOLERANCE.items() for x in pair))[F.col("metric")]
+    least = tolerance * F.when(F.col("metric") == "null_share", 1.0).otherwise(F.abs("usual_value"))
+    distance = F.when(F.size("_before") >= 3, (F.col("value") - F.col("usual_value")) / F.greatest(spread, least))
+    return usual.withColumn("distance", distance).select(
+        run, "metric", "value", "usual_value", "distance", F.coalesce(F.abs("distance") > limit, F.lit(False)).alias("is_anomaly")
+    )
+
+
+def _median(values: Column) -> Column:
+    ordered = F.array_sort(values)
+    middle = F.size(values) / 2
+    return F.when(F.size(values) > 0, (F.get(ordered, F.ceil(middle).cast("int") - 1) + F.get(ordered, F.floor(middle).cast("int"))) / 2)
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Columns with their Spark type names, in stored order, beside the row count."""
     spark = df.sparkSession

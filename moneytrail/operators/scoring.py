@@ -8,6 +8,9 @@ from one aggregation; they enter the plan as literals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,12 @@ BALANCE_TIER_COLUMNS = [
 ]
 
 
+SWEEP_SCHEMA = (
+    "contamination decimal(4,3), score_cut double, ml_count bigint, high_count bigint, medium_count bigint, "
+    "confirmed_high bigint, confirmed_alerts bigint, precision_pct double, recall_pct double"
+)
+
+
 def check_contamination(contamination: float, lo: float = 0.005, hi: float = 0.10) -> None:
     if not lo <= contamination <= hi:
         raise ValueError(f"contamination must lie in [{lo}, {hi}], got {contamination}")
@@ -149,5 +158,34 @@ def tier_balance(scored: DataFrame, contamination: float = 0.013) -> DataFrame:
     return out.withColumn("confidence_tier", tier_expr()).select(*BALANCE_TIER_COLUMNS)
 
 
+def contamination_sweep(tiered: DataFrame, settings: Sequence[float]) -> DataFrame:
+    """Flags and label agreement of scored payments for every contamination setting.
+
+    `tiered` holds raw_score, rule_flag and is_fraud.  All cuts come from one
+    selection of quantiles.  One pass then counts the rows between neighbouring
+    cuts; running totals over these few counts give the figures of every
+    setting, so another setting costs no further pass.
+    """
+    spark = tiered.sparkSession
+    settings = sorted(settings)
+    cuts = exact_quantiles(tiered, "raw_score", [1.0 - s for s in settings])
+    # Cuts fall as the setting rises: a row above a cut is above those of all larger settings too.
+    first = F.lit(len(settings))
+    for place in range(len(settings) - 1, -1, -1):
+        if cuts[place] is not None:
+            first = F.when(F.col("raw_score") > F.lit(cuts[place]), place).otherwise(first)
+    counts = tiered.groupBy(first.alias("first"), F.col("rule_flag").alias("rule"), F.col("is_fraud").alias("fraud")).count().collect()
+    out = []
+    for place, setting in enumerate(settings):
+        above = [r for r in counts if r["first"] <= place]
+        high = [r for r in above if r["rule"] == 1]
+        alerts = above + [r for r in counts if r["first"] > place and r["rule"] == 1]
+        n_above, n_high, n_alerts = (sum(r["count"] for r in rows) for rows in (above, high, alerts))
+        hit_high, hit_alerts, n_fraud = (sum(r["count"] for r in rows if r["fraud"] == 1) for rows in (high, alerts, counts))
+        precision, recall = (hit_alerts * 100 / n if n else None for n in (n_alerts, n_fraud))
+        out.append((Decimal(str(setting)), cuts[place], n_above, n_high, n_alerts - n_high, hit_high, hit_alerts, precision, recall))
+    return spark.createDataFrame(out, SWEEP_SCHEMA)
+
+
 def alerts_only(tiered: DataFrame) -> DataFrame:
     return tiered.where(F.col("confidence_tier").isin(HIGH, MEDIUM))

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moneytrail import tables
 from moneytrail.operators import balance as bal
 from moneytrail.operators import features as feat
 from moneytrail.operators import forest as iforest
@@ -20,7 +21,9 @@ from moneytrail.operators import marts
 from moneytrail.operators import sampling
 from moneytrail.operators import scoring
 from moneytrail.operators.alerts import tier_summary
-from moneytrail.sources.catalog import cut_lineage, lake_dir, new_stamp, newest_complete
+from moneytrail.operators.findings import record_findings, risk_findings
+from moneytrail.sources.catalog import cut_lineage, lake_dir, new_stamp, newest_complete, source_dir
+from moneytrail.plans import gold
 from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows
 
 log = logging.getLogger("moneytrail")
@@ -201,3 +204,10 @@ def approx_quantile_vote_rules(spark: SparkSession, root: str, accuracy: int = 1
         "account_id", "type", "amount", "balance_gap", "gap_ratio", "amount_q75", "gap_q75", "ratio_q75",
         (votes >= 2).cast("int").alias("rule_flag"),
     )
+
+
+def record_risk_findings(spark: SparkSession, root: str, alerts: DataFrame) -> DataFrame:
+    """Store payment alerts as the findings of the newest payments snapshot, with the market stress of their days."""
+    run_date = tables.read(spark, root, "payments").select(F.max("load_date")).first()[0]
+    found = risk_findings(alerts, gold.transaction_market_context(spark, root))
+    return record_findings(found, f"{source_dir(spark, root)}/risk_findings", run_date)

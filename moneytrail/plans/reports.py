@@ -102,17 +102,9 @@ def profile_table(spark: SparkSession, root: str) -> DataFrame:
     return dq.profile_table(tables.read(spark, root, "payments"))
 
 
-def priority_score_anomalies(spark: SparkSession, root: str, window: int = 7, z: float = 3.0) -> DataFrame:
-    """Drift of the queue's priority score from one run to the next.
-
-    Every landed snapshot is one run: its payments are cleaned on their own,
-    the queue's priority is scored per account, and the score's null count,
-    mean, minimum and maximum are compared with the preceding runs.
-    """
-    raw = tables.read(spark, root, "payments")
-    txns, _ = pay.clean_transactions(
-        raw, tables.read(spark, root, "watch_banks"), tables.read(spark, root, "watch_accounts"), per_snapshot=True
-    )
-    stats = marts.flagged_account_stats(txns, by=("load_date",))
-    runs = stats.where(marts.qualifies()).withColumn("priority_score", marts.priority_expr())
-    return dq.column_anomalies(runs, "priority_score", F.col("load_date"), window, z, period_name="run_date")
+def priority_score_anomalies(spark: SparkSession, root: str, history: int = 14) -> DataFrame:
+    """Drift of the queue's priority score: the stored nightly runs, and today's queue as the newest run."""
+    today = gold.investigation_queue(spark, root).select("account_id", "priority_score")
+    newest = tables.read(spark, root, "payments").select(F.max("load_date").alias("run_date"))
+    runs = tables.read(spark, root, "queue_history").select("run_date", "account_id", "priority_score")
+    return dq.run_drift(runs.unionByName(today.crossJoin(F.broadcast(newest))), "priority_score", "run_date", "account_id", history)

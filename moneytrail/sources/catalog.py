@@ -102,11 +102,16 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{lake_dir(spark)}/tables/{name.replace('.', '/')}"
 
 
-def newest_complete(spark: SparkSession, pattern: str) -> str | None:
-    """Last folder in name order that matches `pattern` and was written to its end; None without one."""
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders, in name order, that match `pattern` and were written to their end."""
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
-    return max((status.getPath().getParent().toString() for status in found), default=None)
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def newest_complete(spark: SparkSession, pattern: str) -> str | None:
+    """Last of the complete folders that match `pattern`; None without one."""
+    return max(complete_folders(spark, pattern), default=None)
 
 
 def new_stamp() -> str:
@@ -165,6 +170,24 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return attach_table(spark, name)
 
 
+def replace_partition(df: DataFrame, folder: str, column: str, value: object) -> None:
+    """Replace the rows of one `column` value in a stored table; the other values' files are not touched.
+
+    `df` comes without the column.  As with whole tables, earlier versions stay for those who are reading them.
+    """
+    df.write.parquet(f"{folder.rstrip('/')}/{column}={value}/version={new_stamp()}")
+
+
+def read_partitions(spark: SparkSession, folder: str, column: str, value: object = "*") -> DataFrame | None:
+    """Newest rows of one value of a table stored by `replace_partition`, or of all; None if there are none."""
+    newest: dict[str, str] = {}
+    for path in complete_folders(spark, f"{folder.rstrip('/')}/{column}={value}/version=*"):
+        newest[path.rsplit("/", 1)[0]] = path
+    if not newest:
+        return None
+    return spark.read.option("basePath", folder).parquet(*newest.values()).drop("version")
+
+
 def export_snapshot(df: DataFrame, root: str, load_date) -> str:
     """Write a Snappy Parquet export of one date and return its folder; earlier exports of that date stay."""
     path = f"{root.rstrip('/')}/load_date={load_date}/export={new_stamp()}"

@@ -17,6 +17,7 @@ RAW_TABLES = (
     "watch_banks",
     "watch_accounts",
     "processed_loads",
+    "queue_history",
 )
 
 
