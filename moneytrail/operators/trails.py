@@ -141,3 +141,48 @@ def structuring_accounts(txns: DataFrame, threshold: float = 10_000, min_payment
         F.min("timestamp").alias("first_hit"),
         F.max("timestamp").alias("last_hit"),
     )
+
+
+def round_trips(txns: DataFrame, accounts: DataFrame, window_hours: int = 72) -> DataFrame:
+    """Payments whose money returns to their owner through the account that received it.
+
+    Payments and possible returns meet on the account between them and the
+    owner.  Returns are summed per minute first and dealt by time slots, so a
+    window spans at most one row a minute even where thousands of payments go
+    back and forth between the same two parties.
+    """
+    window = window_hours * HOUR
+    owners = accounts.select("account_number", "entity_id")
+
+    def with_owner(df: DataFrame, account: str, name: str) -> DataFrame:
+        own = owners.withColumnsRenamed({"account_number": "_number", "entity_id": "_entity"})
+        # An account that nobody owns is its own owner, apart from all entities.
+        owner = F.struct(F.col("_number").isNotNull().alias("known"), F.coalesce("_entity", account).alias("id"))
+        return df.join(own, F.col(account) == F.col("_number"), "left").withColumn(name, owner).drop("_number", "_entity")
+
+    columns = ["timestamp", "from_bank", "account", "amount_paid", "account_1", "payment_currency", "receiving_currency"]
+    known = with_owner(with_owner(txns.select(*columns), "account", "owner"), "account_1", "receiver_owner")
+    rows = store_rows(known.withColumn("at", seconds("timestamp")))
+    outward = rows.where(F.col("owner") != F.col("receiver_owner")).withColumn("via", F.col("account_1"))
+    first = F.struct("timestamp", "from_bank", "amount_paid", "account_1", "receiving_currency")
+    returns = rows.groupBy(F.col("account").alias("via"), F.col("receiver_owner").alias("owner"), "at").agg(F.count("*").alias("n"), F.min(first).alias("first"))
+    left = outward.select("via", "owner", "at").distinct()
+
+    # A payment sees returns of its own slot and of the next one.
+    dealt = returns.withColumn("slot", F.explode(F.array(_slot(window), _slot(window) - 1)))
+    both = dealt.unionByName(left.withColumn("slot", _slot(window)), allowMissingColumns=True)
+    ahead = Window.partitionBy("via", "owner", "slot").orderBy("at").rangeBetween(1, window)
+    seen = both.withColumns({"return_count": F.sum("n").over(ahead), "return": F.min("first").over(ahead)})
+    found = seen.where(F.col("n").isNull() & (F.col("return_count") > 0)).select("via", "owner", "at", "return_count", "return")
+    return outward.join(found, ["via", "owner", "at"]).select(
+        F.col("timestamp").alias("txn_time"),
+        "from_bank",
+        F.col("account").alias("account_id"),
+        F.col("amount_paid").alias("amount"),
+        F.col("via").alias("via_account"),
+        "return_count",
+        F.col("return.timestamp").alias("return_time"),
+        F.col("return.account_1").alias("return_account_id"),
+        F.col("return.amount_paid").alias("return_amount"),
+        (F.col("return.receiving_currency") != F.col("payment_currency")).alias("currency_changed"),
+    )

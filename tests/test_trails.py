@@ -9,6 +9,7 @@ import pytest
 from moneytrail.operators import trails
 from moneytrail.plans import silver
 from moneytrail.plans import trails as jobs
+from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
 START = dt.datetime(2022, 9, 1)
@@ -135,3 +136,52 @@ def test_jobs_over_landed_tables(spark):
     assert traced(jobs.trace_laundered_funds(spark, root)) == depths(rows)
     assert {r.account_id: tuple(r)[1:] for r in jobs.laundering_networks(spark, root).collect()} == networks(rows, owned)
     assert {r.account_id: tuple(r)[1:] for r in jobs.structuring_accounts(spark, root).collect()} == splits(rows)
+
+
+FULL = f"{TXN}, payment_currency string, receiving_currency string"
+
+
+def returns(rows, owned, hours=72):
+    """Round trips by comparing every payment with every other."""
+    owners = dict(owned)
+
+    def owner(account):
+        return (True, owners[account]) if account in owners else (False, account)
+
+    sent = defaultdict(list)
+    for r in rows:
+        sent[r[2]].append(r)
+    out = {}
+    for p in rows:
+        if owner(p[2]) == owner(p[5]):
+            continue
+        back = [r for r in sent[p[5]] if owner(r[5]) == owner(p[2]) and dt.timedelta(0) < r[0] - p[0] <= dt.timedelta(hours=hours)]
+        if back:
+            r = min(back, key=lambda r: (r[0], r[1], r[3]))
+            out[p[0], p[1], p[2], p[3]] = p[5], len(back), r[0], r[5], r[3], None if None in (r[8], p[7]) else r[8] != p[7]
+    return out
+
+
+def returned(df):
+    return {tuple(r)[:4]: tuple(r)[4:] for r in df.collect()}
+
+
+def test_round_trips(spark):
+    draw = random.Random(5)
+    currencies = ["US Dollar", "Euro", None]
+    rows = [(*r, draw.choice(currencies), draw.choice(currencies)) for r in invented(draw, 700, 12, 12)]
+    at = [START + dt.timedelta(hours=h) for h in range(80)]
+    rows += [(t, bank, a, x, 2, b, 0, "Euro", "Euro") for t, bank, a, x, b in [(at[0], 1, "P", 1.0, "Q"), (at[72], 2, "Q", 3.0, "P2"), (at[72], 1, "Q", 2.0, "P"), (at[0], 1, "Q", 4.0, "P"), (at[73], 1, "Q", 5.0, "P")]]
+    owned = [(f"A{i}", f"E{i % 5}") for i in range(9)] + [("P", "OWN"), ("P2", "OWN"), ("Z", "A10")]
+    found = returned(trails.round_trips(spark.createDataFrame(rows, FULL), spark.createDataFrame(owned, "account_number string, entity_id string")))
+    assert found == returns(rows, owned)
+    assert found[at[0], 1, "P", 1.0] == ("Q", 2, at[72], "P", 2.0, False)
+
+
+def test_watch_lists_and_round_trips_over_landed_tables(spark):
+    root = data_root("sf0.001")
+    assert_same_rows(jobs.screen_watch_lists(spark, root), root, jobs.SCREEN_WATCH_LISTS_SQL)
+    cols = [c.split()[0] for c in FULL.split(", ")]
+    rows = [tuple(r) for r in silver.silver_transaction_rows(spark, root).select(*cols).collect()]
+    owned = [tuple(r) for r in silver.silver_account_rows(spark, root).select("account_number", "entity_id").collect()]
+    assert returned(jobs.round_trips(spark, root)) == returns(rows, owned)
