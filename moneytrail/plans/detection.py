@@ -22,7 +22,7 @@ from moneytrail.operators import sampling
 from moneytrail.operators import scoring
 from moneytrail.operators.alerts import tier_summary
 from moneytrail.operators.findings import record_findings, risk_findings
-from moneytrail.sources.catalog import cut_lineage, lake_dir, new_stamp, newest_complete, source_dir
+from moneytrail.sources.catalog import store_rows, lake_dir, new_stamp, newest_complete, source_dir
 from moneytrail.plans import gold
 from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows
 
@@ -47,8 +47,11 @@ def enrich_for_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_feature_table(enriched: DataFrame, payment_format: str | None = None) -> DataFrame:
-    """Features and their z-scores over the (optionally filtered) population."""
-    return feat.standardize(feat.payment_features(enriched, payment_format), feat.PAYMENT_FEATURES)
+    """Features and their z-scores over the (optionally filtered) population.
+
+    The features are stored once: the population's moments and all later steps read them again.
+    """
+    return feat.standardize(store_rows(feat.payment_features(enriched, payment_format)), feat.PAYMENT_FEATURES)
 
 
 AML_FEATURE_COLUMNS = [
@@ -101,11 +104,11 @@ def score_payments(
 
     The scored rows are checkpointed (persisted) before calibration.
     """
-    table = cut_lineage(payment_feature_table(enriched, payment_format))
+    table = payment_feature_table(enriched, payment_format)
     forest = iforest.fit_isolation_forest(table, Z_PAYMENT, feat.PAYMENT_KEY, n_trees, sample_size, seed)
     if model_name:
         save_forest(table.sparkSession, forest, model_name)
-    return cut_lineage(iforest.score_isolation_forest(table, forest))
+    return store_rows(iforest.score_isolation_forest(table, forest))
 
 
 def isolation_forest_aml(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +141,7 @@ def discrepancies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_feature_table(discrepant: DataFrame, txn_type: str | None = None) -> DataFrame:
-    table = cut_lineage(feat.standardize(feat.balance_features(discrepant, txn_type), feat.BALANCE_FEATURES))
+    table = feat.standardize(store_rows(feat.balance_features(discrepant, txn_type)), feat.BALANCE_FEATURES)
     n = table.count()
     if n < MIN_BALANCE_ROWS:
         raise ValueError(f"balance detector needs at least {MIN_BALANCE_ROWS} rows, got {n}")
@@ -151,7 +154,7 @@ def score_balance(
     table = balance_feature_table(discrepant, txn_type)
     forest = iforest.fit_isolation_forest(table, Z_BALANCE, DISCREPANCY_KEY, n_trees, sample_size, seed)
     save_forest(table.sparkSession, forest, "isolation_forest_balance")
-    return cut_lineage(iforest.score_isolation_forest(table, forest))
+    return store_rows(iforest.score_isolation_forest(table, forest))
 
 
 def isolation_forest_balance(spark: SparkSession, root: str) -> DataFrame:

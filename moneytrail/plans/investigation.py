@@ -11,12 +11,12 @@ from moneytrail.operators import portfolio as pf
 from moneytrail.operators import prices as px
 from moneytrail.plans import detection
 from moneytrail.plans.silver import silver_account_rows, silver_price_rows, silver_transaction_rows
-from moneytrail.sources.catalog import cut_lineage
+from moneytrail.sources.catalog import store_rows
 
 
 def _silver(spark: SparkSession, root: str):
     """Silver payments (stored once, as several branches read them) and accounts."""
-    return cut_lineage(silver_transaction_rows(spark, root)), silver_account_rows(spark, root)
+    return store_rows(silver_transaction_rows(spark, root)), silver_account_rows(spark, root)
 
 
 def history_of(txns: DataFrame, accounts: DataFrame, last_n: int = 100, account_ids=None) -> DataFrame:
@@ -118,7 +118,7 @@ def dossier(
 
 
 def account_dossier(spark: SparkSession, root: str) -> DataFrame:
-    txns = cut_lineage(silver_transaction_rows(spark, root))
+    txns = store_rows(silver_transaction_rows(spark, root))
     accounts = silver_account_rows(spark, root)
     prices = silver_price_rows(spark, root)
     corridors = marts.cross_bank_flow(txns, accounts)

@@ -17,7 +17,7 @@ from moneytrail.operators import balance as bal
 from moneytrail.operators import payments as pay
 from moneytrail.operators import prices as px
 from moneytrail.operators import quality as dq
-from moneytrail.sources.catalog import cut_lineage, export_snapshot, replace_table, source_dir, source_table
+from moneytrail.sources.catalog import export_snapshot, replace_table, source_dir, source_table, store_rows
 
 log = logging.getLogger("moneytrail")
 
@@ -51,7 +51,7 @@ def silver_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def reused_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver payments stored once in the checkpoint folder, for plans that read them several times."""
-    return cut_lineage(silver_transaction_rows(spark, root))
+    return store_rows(silver_transaction_rows(spark, root))
 
 
 def silver_account_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -91,20 +91,24 @@ def build_silver_transactions(spark: SparkSession, root: str) -> DataFrame:
 def build_silver_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Clean the newest account snapshot, report its checks and store it."""
     raw = tables.newest_snapshot(tables.read(spark, root, "bank_accounts"))
-    silver = cut_lineage(acc.clean_accounts(raw))
-    dq.run_checks(silver, dq.SILVER_ACCOUNT_CHECKS, on_fail="warn", suite="silver_accounts")
-    for row in acc.account_profile(raw, silver).collect():
-        log.info("accounts profile: %s", row.asDict())
-    return replace_table(silver, silver_table("bank_accounts", root))
+
+    def report(rows: DataFrame) -> None:
+        dq.run_checks(rows, dq.SILVER_ACCOUNT_CHECKS, on_fail="warn", suite="silver_accounts")
+        for row in acc.account_profile(raw, rows).collect():
+            log.info("accounts profile: %s", row.asDict())
+
+    return replace_table(acc.clean_accounts(raw), silver_table("bank_accounts", root), check=report)
 
 
 def build_silver_prices(spark: SparkSession, root: str) -> DataFrame:
     """Clean the newest price snapshot, report its checks and store it."""
-    silver = cut_lineage(silver_price_rows(spark, root))
-    dq.run_checks(silver, dq.SILVER_PRICE_CHECKS, on_fail="warn", suite="silver_prices")
-    for row in silver.select("ticker").distinct().orderBy("ticker").toLocalIterator():
-        log.info("silver prices ticker: %s", row.ticker)
-    return replace_table(silver, silver_table("price_bars", root))
+
+    def report(rows: DataFrame) -> None:
+        dq.run_checks(rows, dq.SILVER_PRICE_CHECKS, on_fail="warn", suite="silver_prices")
+        for row in rows.select("ticker").distinct().orderBy("ticker").toLocalIterator():
+            log.info("silver prices ticker: %s", row.ticker)
+
+    return replace_table(silver_price_rows(spark, root), silver_table("price_bars", root), check=report)
 
 
 def build_silver_balance(spark: SparkSession, root: str) -> DataFrame:

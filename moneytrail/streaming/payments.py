@@ -52,6 +52,7 @@ from moneytrail.sources.catalog import (
     source_dir,
     source_key,
     source_table,
+    store_rows,
     table_exists,
 )
 
@@ -327,19 +328,19 @@ def stream_investigation_queue(spark: SparkSession, root: str, cleaned: str | No
 
 def frozen_payment_model(spark: SparkSession, txns: DataFrame, accounts: DataFrame, seed: int = 42):
     """Fit the payment forest on stored silver rows and freeze its population statistics."""
-    corridors = cut_lineage(marts.cross_bank_flow(txns, accounts))
-    queue = cut_lineage(marts.investigation_queue(txns, accounts, ordered=False))
+    corridors = store_rows(marts.cross_bank_flow(txns, accounts))
+    queue = store_rows(marts.investigation_queue(txns, accounts, ordered=False))
     enriched = feat.enrich_for_scoring(marts.aml_risk_indicators(txns), corridors, queue)
-    features = cut_lineage(feat.payment_features(enriched))
+    features = store_rows(feat.payment_features(enriched))
     moments = features.agg(
         *[F.avg(c).alias(f"mean_{c}") for c in feat.PAYMENT_FEATURES],
         *[F.stddev_pop(c).alias(f"sd_{c}") for c in feat.PAYMENT_FEATURES],
         F.avg("amount").alias("mean_amount"),
     ).first().asDict()
-    table = cut_lineage(_standardize_frozen(features, moments))
+    table = store_rows(_standardize_frozen(features, moments))
     z_cols = [f"{c}_z" for c in feat.PAYMENT_FEATURES]
     forest = iforest.fit_isolation_forest(table, z_cols, feat.PAYMENT_KEY, seed=seed)
-    scored = cut_lineage(iforest.score_isolation_forest(table, forest))
+    scored = store_rows(iforest.score_isolation_forest(table, forest))
     lo_hi = scored.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).first()
     (cut,) = exact_quantiles(scored, "raw_score", [1 - 0.013])
     frozen = dict(moments, lo=lo_hi["lo"], hi=lo_hi["hi"], cut=cut)
