@@ -7,6 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneytrail.functions.quantiles import values_at_ranks
 from moneytrail.operators.scoring import HIGH, LOW, MEDIUM
 
 
@@ -57,7 +58,9 @@ def search_alerts(
     """Literal, case-insensitive text match on account or entity plus filters; one page.
 
     Matches are numbered in score order; the page is clamped to the range of
-    pages, which needs the match count (one small aggregation).
+    pages, which needs the match count (one small aggregation).  The scores at
+    the page's first and last place are found by rank, so only rows between
+    them are sorted, however deep the page is.
     """
     df = alerts
     if text:
@@ -85,8 +88,12 @@ def search_alerts(
     last = (matches + page_size - 1) // page_size
     page = min(max(1, page), last)
     start = (page - 1) * page_size
-    rows = df.orderBy(*order).limit(start + page_size)
-    numbered = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    score = F.coalesce(F.col("anomaly_score").cast("double"), F.lit(float("-inf")))
+    first, final = matches - 1 - start, max(matches - start - page_size, 0)
+    at = values_at_ranks(df.select(score.alias("v")), sorted({first, final}), matches, 10_000, 200_000)
+    before = df.where(score > at[first]).count()
+    rows = df.where(score.between(at[final], at[first])).orderBy(*order).limit(start - before + page_size)
+    numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + before).cast("long"))
     return _page_columns(numbered.where(F.col("position") > start))
 
 

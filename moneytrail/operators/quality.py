@@ -68,6 +68,11 @@ def valid_values(name: str, column: str, values: Sequence) -> Check:
     )
 
 
+def metric(name: str, measured: Callable[[], Column], passes: Callable[[Column], Column]) -> Check:
+    """Any aggregate of the table, such as a mean or a share, and the condition that it has to meet."""
+    return Check(name, measured, passes)
+
+
 def distinct_count_equals(name: str, column: str, n: int) -> Check:
     return Check(name, lambda: F.count_distinct(column), lambda m: m == n)
 

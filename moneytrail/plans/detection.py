@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def save_forest(spark: SparkSession, forest: iforest.IsolationForest, name: str)
     nodes["features"] = ",".join(forest.features)
     nodes["sample_size"] = forest.sample_size
     nodes["max_depth"] = forest.max_depth
-    spark.createDataFrame(nodes).write.parquet(path)
+    spark.createDataFrame(pa.Table.from_pandas(nodes, preserve_index=False)).coalesce(1).write.parquet(path)
     return path
 
 
