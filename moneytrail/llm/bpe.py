@@ -17,16 +17,24 @@ from __future__ import annotations
 import json
 import os
 import struct
+from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Contractions, letters, numbers, other signs, trailing space: the words that byte-level vocabularies are built on.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a Python worker keeps at hand; the oldest half goes when it is full.
 WORD_CACHE = 120_000
+#: Texts that are encoded before their ids are handed on.
+ENCODED_ROWS = 500
 #: Looked-up arcs that a Python worker keeps at hand.
 OPEN_ARCS = 120_000
 
@@ -149,6 +157,10 @@ class TokenAutomaton:
                     del known[word]
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        self._words, self._open = {}, {}
+
     def decode(self, ids: bytes) -> str:
         """Text whose bytes label the arcs of `ids`."""
         return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
@@ -209,17 +221,6 @@ class Tokenizer:
 
         return both(F.coalesce(text, F.lit("")))
 
-    def encode_and_verify(self, text: Column) -> Column:
-        """Struct of `token_ids` and whether they decode to the text again; the decoded text stays in the worker."""
-        shared = self._shared
-
-        @F.pandas_udf("struct<token_ids: binary, decodes: boolean>")
-        def both(texts: pd.Series) -> pd.DataFrame:
-            ids = texts.map(shared.value.encode)
-            return pd.DataFrame({"token_ids": ids, "decodes": [shared.value.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
-
-        return both(F.coalesce(text, F.lit("")))
-
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False) -> DataFrame:
     """Add `token_ids` (binary), `n_tokens` and, if asked for, `decoded` to documents with a `text`.
@@ -235,8 +236,28 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, decode: bool = False
     return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def _encode_and_verify(shared: Broadcast, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    automaton = shared.value
+    for batch in batches:
+        for at in range(0, batch.num_rows, ENCODED_ROWS):
+            part = batch.slice(at, ENCODED_ROWS)
+            texts = [text or "" for text in part.column("text").to_pylist()]
+            ids = [automaton.encode(text) for text in texts]
+            decodes = [automaton.decode(i) == text for i, text in zip(ids, texts, strict=True)]
+            found = [pa.array(ids, pa.binary()), pa.array(decodes, pa.bool_()), pa.array([len(i) // 4 for i in ids], pa.int64())]
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip([*part.columns, *found], schema, strict=True)], schema=schema)
+    # The worker goes on to other work, which needs the room.
+    automaton.forget()
+
+
 def encode_verified(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and `decodes`, whether the ids decode to the text again (a null text counts as empty)."""
-    both = Tokenizer(docs.sparkSession, vocabulary_file).encode_and_verify(F.col("text"))
-    out = docs.withColumns({"token_ids": both["token_ids"], "decodes": both["decodes"]})
-    return out.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    """Add `token_ids`, `decodes` (whether the ids give the text again) and `n_tokens`; a null text counts as empty.
+
+    Columns of these names in the input are replaced.  Texts are handled a few
+    at a time and decoded texts stay in the worker, so memory grows with the
+    longest text alone.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(compile_automaton(vocabulary_file))
+    docs = docs.drop("token_ids", "decodes", "n_tokens")
+    schema = StructType([*docs.schema, *StructType.fromDDL("token_ids binary, decodes boolean, n_tokens long")])
+    return docs.mapInArrow(partial(_encode_and_verify, shared, to_arrow_schema(schema)), schema)
