@@ -17,9 +17,11 @@ from moneytrail.plans import reports
 from moneytrail.plans import silver
 from moneytrail.sources.catalog import (
     append_table,
+    catalog_lock,
     cut_lineage,
     export_snapshot,
     newest_export,
+    read_table,
     replace_table,
     source_dir,
     source_table,
@@ -69,7 +71,7 @@ def refresh_silver_if_new(spark: SparkSession, root: str) -> DataFrame:
         if not done:
             build(spark, root)
             record_load(spark, root, source, newest)
-        rows = spark.table(target).count() if table_exists(spark, target) else None
+        rows = read_table(spark, target).count() if table_exists(spark, target) else None
         out.append((source, newest, not done, rows))
     schema = StructType(
         [
@@ -91,8 +93,9 @@ def publish_snapshot(spark: SparkSession, root: str, table_name: str) -> DataFra
 
 def add_column(spark: SparkSession, table_name: str, column: str, data_type: str) -> None:
     """Add a nullable column unless the table already has it; old rows read NULL."""
-    if column not in spark.table(table_name).columns:
-        spark.sql(f"ALTER TABLE {table_name} ADD COLUMNS ({column} {data_type})")
+    with catalog_lock:
+        if column not in spark.table(table_name).columns:
+            spark.sql(f"ALTER TABLE {table_name} ADD COLUMNS ({column} {data_type})")
 
 
 def merge_column(spark: SparkSession, table_name: str, updates: DataFrame, key: list[str], column: str) -> DataFrame:
@@ -102,7 +105,9 @@ def merge_column(spark: SparkSession, table_name: str, updates: DataFrame, key:
     replacement never reads the table it overwrites.  Rerunning with the same
     updates gives the same table.
     """
-    current = spark.table(table_name)
+    current = read_table(spark, table_name)
+    if column not in current.columns:
+        current = current.withColumn(column, F.lit(None).cast(updates.schema[column].dataType))
     fresh = updates.select(*key, F.col(column).alias("_new")).dropDuplicates(key)
     merged = current.join(fresh, key, "left").withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_new")
     merged = cut_lineage(merged.select(*current.columns))
@@ -119,9 +124,9 @@ def build_gold_marts(spark: SparkSession, root: str) -> DataFrame:
     for source, build in SILVER_BUILDERS.items():
         if not table_exists(spark, silver.silver_table(source, root)):
             build(spark, root)
-    txns = spark.table(silver.silver_table("payments", root))
-    accounts = spark.table(silver.silver_table("bank_accounts", root))
-    prices = spark.table(silver.silver_table("price_bars", root))
+    txns = read_table(spark, silver.silver_table("payments", root))
+    accounts = read_table(spark, silver.silver_table("bank_accounts", root))
+    prices = read_table(spark, silver.silver_table("price_bars", root))
     counts = []
     for name, mart in gold.gold_marts(txns, accounts, prices).items():
         stored = replace_table(mart, gold_table(name, root))
@@ -162,7 +167,7 @@ def daily_refresh_flow(spark: SparkSession, root: str) -> DataFrame:
     step("silver_balance", lambda: silver.build_silver_balance(spark, root).count())
 
     def publish():
-        stored = spark.table(silver.silver_table("payments", root))
+        stored = read_table(spark, silver.silver_table("payments", root))
         load_date = stored.select(F.max("load_date")).first()[0]
         export_root = f"{source_dir(spark, root)}/published/silver_transactions"
         export_snapshot(stored, export_root, load_date)
@@ -174,7 +179,7 @@ def daily_refresh_flow(spark: SparkSession, root: str) -> DataFrame:
     step("build_gold_marts", lambda: build_gold_marts(spark, root).count())
 
     def mart_tests():
-        marts = {name: spark.table(gold_table(name, root)) for name in gold.GOLD_MART_NAMES}
+        marts = {name: read_table(spark, gold_table(name, root)) for name in gold.GOLD_MART_NAMES}
         return dq.run_mart_tests(marts).where(~F.col("passed")).count()
 
     step("mart_tests", mart_tests)

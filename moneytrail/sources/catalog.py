@@ -25,7 +25,7 @@ log = logging.getLogger("moneytrail")
 
 LAKE_CONF = "spark.moneytrail.lake.dir"
 #: Jobs of one application may replace the same table side by side.
-_catalog_lock = threading.Lock()
+catalog_lock = threading.Lock()
 
 
 def lake_dir(spark: SparkSession) -> str:
@@ -121,7 +121,7 @@ def new_stamp() -> str:
 
 def _point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Let the catalog's table read `path`; only a change of columns creates it anew."""
-    with _catalog_lock:
+    with catalog_lock:
         if spark.catalog.tableExists(name):
             if spark.table(name).schema.simpleString() == schema.simpleString():
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -147,6 +147,11 @@ def replace_table(df: DataFrame, name: str, check: Callable[[DataFrame], object]
     return stored
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Rows of the newest complete version of a table, also while another job points the catalog to a new one."""
+    return spark.read.parquet(newest_complete(spark, f"{table_location(spark, name)}/version-*"))
+
+
 def append_table(df: DataFrame, name: str) -> DataFrame:
     """Add rows to the newest version of a table, or start it with them."""
     spark = df.sparkSession

@@ -48,6 +48,7 @@ from moneytrail.sources.catalog import (
     lake_dir,
     new_stamp,
     newest_complete,
+    read_table,
     replace_table,
     source_dir,
     source_key,
@@ -389,7 +390,7 @@ def stored_payment_model(spark: SparkSession, root: str):
     from moneytrail.plans.silver import build_silver_transactions, silver_account_rows, silver_table
 
     payments = silver_table("payments", root)
-    txns = spark.table(payments) if table_exists(spark, payments) else build_silver_transactions(spark, root)
+    txns = read_table(spark, payments) if table_exists(spark, payments) else build_silver_transactions(spark, root)
     load_date = txns.select(F.max("load_date")).first()[0]
     name = f"payment_stream_{source_key(root)}_{load_date}"
     models = f"{source_dir(spark, root)}/{MODEL_DIR}/load_date={load_date}"
