@@ -20,9 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.llm.samples import sample_labels
+
 #: Hashed n-grams, documents per language to train on, passes over them.
 WIDTH, SAMPLE, PASSES = 1 << 14, 1000, 3
 #: Learning rate and its offset, absolute and squared penalty of the training rule.
@@ -119,14 +121,13 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         frequency[ngram] = n
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    chosen = sample_labels(known, "lang", sample)
 
     @F.pandas_udf("struct<found: array<int>, counts: array<int>>")
     def counts_of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([ngram_counts(t) for t in texts], columns=["found", "counts"])
 
-    rows = known.join(chosen.select("doc_id"), "doc_id", "left_semi").select("doc_id", "lang", counts_of("text").alias("c"))
+    rows = known.join(chosen, "doc_id", "left_semi").select("doc_id", "lang", counts_of("text").alias("c"))
     rows = rows.select("doc_id", "lang", "c.*").toPandas()
     rows = rows.assign(order=pd.util.hash_array(rows["doc_id"].to_numpy())).sort_values(["order", "doc_id"])
     languages = sorted(rows["lang"].unique())
@@ -145,5 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("_language", predict("text"))
+    # Declared so, a later filter by language does not make Spark predict twice.
+    once = predict.asNondeterministic()
+    found = docs.drop("lang_pred", "score").withColumn("_language", once("text"))
     return found.select("*", "_language.*").drop("_language")

@@ -260,7 +260,8 @@ def classify_copies(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_similarity(a, b, counted) for a, b in zip(left, right, strict=True)], dtype=float)
 
-    agreement: Callable[..., Column] = F.pandas_udf(_agreement, "double")
+    # Declared so, the filter by agreement does not make Spark compare twice.
+    agreement: Callable[..., Column] = F.pandas_udf(_agreement, "double").asNondeterministic()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text != ''")
     signatures = cut_lineage(texts.select("id", signed("text").alias("s")).select("id", "s.*"))
     # Equal signatures meet by two hashes: one document goes on for all.
