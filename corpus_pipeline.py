@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm import bpe, contamination, language, near_duplicates, secrets
+from moneytrail.llm.queries import secret_ledger
 from moneytrail.sources.catalog import ensure_checkpoint_dir
 
 
@@ -61,8 +62,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
-    return _with_length(secrets.redact(docs, secrets.scan_unseen(docs)))
+    """Replace secrets in the texts by a mark; texts that an earlier run has scanned are not scanned again."""
+    return _with_length(secrets.redact(docs, secrets.scan_into_ledger(docs, secret_ledger(spark, root))))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm import alignment, bpe, chat, contamination, exact_copies, language, licenses, near_duplicates, neighbours, quality, repeats, secrets, vector_codes
+from moneytrail.sources.catalog import source_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,10 +23,18 @@ def _distinct_list(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
+def secret_ledger(spark: SparkSession, root: str) -> str:
+    """Folder of the ledger of scanned contents that belongs to one folder of tables."""
+    return f"{source_dir(spark, root)}/secret_ledger"
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts of the three basic kinds, their digest, and all spans."""
+    """Secrets in every document: counts of the three basic kinds, their digest, and all spans.
+
+    Contents that an earlier run over the same folder has scanned are not scanned again.
+    """
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    found = secrets.report_findings(docs, secrets.scan_unseen(docs))
+    found = secrets.report_findings(docs, secrets.scan_into_ledger(docs, secret_ledger(spark, root)))
     basic = ("assign", "access", "hex")
 
     def listed(findings: Column) -> Column:

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moneytrail.sources.catalog import complete_folders, new_stamp
+
 FINDING = "struct<start: bigint, rule: int, end: bigint, kind: string>"
 LEDGER_SCHEMA = f"blob string, rules string, findings array<{FINDING}>"
 
@@ -93,12 +95,27 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     return blobs.select("blob", F.lit(version).alias("rules"), findings(F.col("text"), rules).alias("findings"))
 
 
+def scan_into_ledger(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES, version: str = RULES_VERSION) -> DataFrame:
+    """Scan the contents that the ledger stored in `folder` lacks, add them to it, and return the whole ledger.
+
+    Each scan adds files of its own, so a scan that fails leaves nothing behind
+    and scans may run side by side; what two of them scan at once stands there twice.
+    """
+    spark = versions.sparkSession
+    stored = complete_folders(spark, f"{folder}/scan-*")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*stored) if stored else None
+    path = f"{folder}/scan-{new_stamp()}"
+    scan_unseen(versions, ledger, rules, version).write.parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*stored, path)
+
+
 def report_findings(versions: DataFrame, ledger: DataFrame, version: str = RULES_VERSION, column: str = "findings") -> DataFrame:
     """Every row of `versions` with the `findings` that the ledger has for its content.
 
     column: another name for them; an input column of that name is replaced.
     """
-    known = ledger.where((F.col("rules") == version) & (F.size("findings") > 0)).select(F.col("blob").alias("_blob"), F.col("findings").alias("_known"))
+    known = ledger.where((F.col("rules") == version) & (F.size("findings") > 0)).dropDuplicates(["blob"])
+    known = known.select(F.col("blob").alias("_blob"), F.col("findings").alias("_known"))
     addressed = versions.drop(column).withColumn("_address", F.sha2(F.coalesce("text", F.lit("")), 256))
     joined = addressed.join(known, F.col("_address") == F.col("_blob"), "left").drop("_address", "_blob")
     return joined.withColumn(column, F.coalesce("_known", F.array().cast(f"array<{FINDING}>"))).drop("_known")
