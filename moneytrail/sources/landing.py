@@ -95,10 +95,24 @@ def combine_price_feeds(feeds: Mapping[str, DataFrame], source: str) -> DataFram
     return stacked
 
 
-def land_price_feeds(feeds: Mapping[str, DataFrame], root: str, load_date, source: str) -> DataFrame:
-    """Stack the feeds and land them as one partition; fail if every feed is empty."""
-    spark = next(iter(feeds.values())).sparkSession if feeds else None
-    stacked = combine_price_feeds(feeds, source)
+def read_price_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack the feeds stored as `<folder>/ticker=<name>/`, each tagged with the ticker that its folder names.
+
+    All feeds are read in one scan, so thousands of them cost no more planning than one.
+    """
+    fields = "date string, open double, high double, low double, close double, volume long, dividends double, stock_splits double"
+    feeds = spark.read.schema(f"{fields}, ticker string").parquet(folder)
+    # Spark names the folder of an empty ticker like that of a missing one.
+    return feeds.withColumn("ticker", F.coalesce("ticker", F.lit("")))
+
+
+def land_price_feeds(feeds: Mapping[str, DataFrame] | DataFrame, root: str, load_date, source: str) -> DataFrame:
+    """Land the feeds as one partition; fail if every feed is empty.
+
+    `feeds` maps tickers to their feeds, or holds them stacked, as `read_price_feeds` returns them.
+    """
+    stacked = feeds if isinstance(feeds, DataFrame) else combine_price_feeds(feeds, source)
+    spark = stacked.sparkSession
     if partition_exists(spark, root, load_date):
         return read_landed(spark, root, load_date)
     if stacked.isEmpty():

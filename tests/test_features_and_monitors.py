@@ -95,6 +95,21 @@ def test_feeds_are_stacked_under_their_tickers(spark):
         landing.combine_price_feeds({}, "test")
 
 
+def test_stored_feeds_are_landed_in_one_scan(spark, scratch_dir):
+    folder, root = f"{scratch_dir}/feeds", f"{scratch_dir}/landed_feeds"
+    # Tickers and bars are made up for the test.
+    bars = spark.createDataFrame([("007", "2022-09-01"), ("AAA", "2022-09-01"), ("AAA", "2022-09-01"), ("AAA", None)], "ticker string, date string")
+    bars = bars.select("ticker", "date", *[F.lit(1).cast("long" if c == "volume" else "double").alias(c) for c in landing.PRICE_FEED_COLUMNS[1:]])
+    bars.write.partitionBy("ticker").parquet(folder)
+    bars.limit(0).drop("ticker").write.parquet(f"{folder}/ticker=EMPTY")
+    feeds = landing.read_price_feeds(spark, folder)
+    assert feeds._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    landed = landing.land_price_feeds(feeds, root, "2022-10-01", "test")
+    assert sorted(map(str, landed.select("ticker", "date").collect())) == sorted(map(str, bars.select("ticker", "date").collect()))
+    with pytest.raises(landing.EmptyFeedsError):
+        landing.land_price_feeds(feeds.where("false"), f"{root}_empty", "2022-10-01", "test")
+
+
 def test_a_new_export_leaves_the_files_of_earlier_ones(spark, scratch_dir):
     root = f"{scratch_dir}/snapshots"
     catalog.export_snapshot(spark.range(5), root, "2022-10-01")
