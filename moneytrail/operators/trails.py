@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.functions.exprs import MONEY
 from moneytrail.operators.graph import connected_components
-from moneytrail.sources.catalog import ensure_checkpoint_dir, store_rows
+from moneytrail.sources.catalog import ensure_checkpoint_dir, store_rows, store_rows_by
 
 HOUR = 3600
 
@@ -54,11 +54,14 @@ def trace_laundered_funds(txns: DataFrame, window_hours: int = 24) -> DataFrame:
     before.  A round never joins pairs of payments: it keeps, per account and
     time slot, from when and until when money on the trail may leave, and looks
     only at slots that it opened wider than all earlier rounds.  The search ends when
-    a round opens nothing, at whatever depth that is.
+    a round opens nothing, at whatever depth that is.  Payments are dealt by account
+    and slot once, so no round shuffles them again.
     """
     spark, window = txns.sparkSession, window_hours * HOUR
-    moves = store_rows(txns.select("account", "account_1", seconds("timestamp").alias("at"), (F.col("is_laundering") == 1).alias("known")).distinct())
-    moves = moves.withColumn("slot", _slot(window))
+    columns = ["timestamp", "from_bank", "account", "amount_paid", "to_bank", "account_1", (F.col("is_laundering") == 1).alias("known")]
+    dealt = txns.select(*columns, F.floor(seconds("timestamp") / window).alias("slot"))
+    payments = store_rows_by(dealt, ["account", "slot"]).withColumn("at", seconds("timestamp"))
+    moves = payments.select("account", "account_1", "at", "slot", "known")
     folder = f"{ensure_checkpoint_dir(spark)}/trail-{uuid.uuid4()}"
     openings = _openings(moves.where("known").select(F.col("account_1").alias("account"), "at"), window)
     fields = "account string, slot long, after long, until long, was_after long, was_until long, depth int"
@@ -71,8 +74,10 @@ def trace_laundered_funds(txns: DataFrame, window_hours: int = 24) -> DataFrame:
             break
         followers = moves.where(~F.col("known")).join(newest.drop("depth"), ["account", "slot"])
         fresh = followers.where(_is_open(F.col("after"), F.col("until")) & ~_is_open(F.col("was_after"), F.col("was_until")))
-        openings = _openings(fresh.select(F.col("account_1").alias("account"), "at"), window)
-        before = found.groupBy("account", "slot").agg(F.min("after").alias("was_after"), F.max("until").alias("was_until"))
+        # Stored, so that a round with few openings looks up only their former values, without a shuffle of all.
+        openings = store_rows(_openings(fresh.select(F.col("account_1").alias("account"), "at"), window))
+        former = found.join(openings.select("account", "slot"), ["account", "slot"], "left_semi")
+        before = former.groupBy("account", "slot").agg(F.min("after").alias("was_after"), F.max("until").alias("was_until"))
         wider = F.coalesce(F.col("after") < F.coalesce("was_after", F.col("after") + 1), F.lit(False)) | F.coalesce(F.col("until") > F.coalesce("was_until", F.col("until") - 1), F.lit(False))
         depth += 1
         changed = openings.join(before, ["account", "slot"], "left").where(wider)
@@ -80,9 +85,9 @@ def trace_laundered_funds(txns: DataFrame, window_hours: int = 24) -> DataFrame:
 
     # One row per account and slot, so the payments are joined once, whatever the number of rounds.
     steps = found.groupBy("account", "slot").agg(F.collect_list(F.struct("depth", "after", "until")).alias("steps"))
-    rows = txns.withColumn("at", seconds("timestamp")).withColumn("slot", _slot(window)).join(steps, ["account", "slot"], "left")
+    rows = payments.join(steps, ["account", "slot"], "left")
     follows = F.array_min(F.transform(F.filter("steps", lambda s: _is_open(s["after"], s["until"])), lambda s: s["depth"]))
-    depths = rows.withColumn("trail_depth", F.when(F.col("is_laundering") == 1, 0).otherwise(follows).cast("int"))
+    depths = rows.withColumn("trail_depth", F.when(F.col("known"), 0).otherwise(follows).cast("int"))
     return depths.where(F.col("trail_depth").isNotNull()).select(
         F.col("timestamp").alias("txn_time"), "from_bank", F.col("account").alias("account_id"), F.col("amount_paid").alias("amount"),
         "to_bank", F.col("account_1").alias("receiver_id"), "trail_depth",

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moneytrail import tables
 from moneytrail.operators import screening, trails
 from moneytrail.plans.silver import SILVER_PAYMENTS_CTE, silver_account_rows, silver_transaction_rows, with_silver
-from moneytrail.sources.catalog import store_rows
 
 
 def trace_laundered_funds(spark: SparkSession, root: str) -> DataFrame:
     """Payments that may carry laundered money onward, and how many steps they are away from it."""
-    return trails.trace_laundered_funds(store_rows(silver_transaction_rows(spark, root)))
+    return trails.trace_laundered_funds(silver_transaction_rows(spark, root))
 
 
 def laundering_networks(spark: SparkSession, root: str) -> DataFrame:

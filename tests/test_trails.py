@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from moneytrail.operators import trails
 from moneytrail.plans import silver
 from moneytrail.plans import trails as jobs
+from moneytrail.sources.catalog import store_rows_by
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -185,3 +187,10 @@ def test_watch_lists_and_round_trips_over_landed_tables(spark):
     rows = [tuple(r) for r in silver.silver_transaction_rows(spark, root).select(*cols).collect()]
     owned = [tuple(r) for r in silver.silver_account_rows(spark, root).select("account_number", "entity_id").collect()]
     assert returned(jobs.round_trips(spark, root)) == returns(rows, owned)
+
+
+def test_rows_dealt_by_their_keys_are_not_shuffled_again(spark):
+    rows = store_rows_by(spark.range(100).select((F.col("id") % 7).alias("account"), (F.col("id") % 3).alias("slot"), "id"), ["account", "slot"])
+    found = rows.groupBy("account", "slot").count()
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 21 and rows.count() == 100
