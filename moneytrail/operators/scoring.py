@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.functions.quantiles import exact_quantiles
+from moneytrail.functions.quantiles import exact_quantiles, place_among
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
@@ -169,12 +169,13 @@ def contamination_sweep(tiered: DataFrame, settings: Sequence[float]) -> DataFra
     spark = tiered.sparkSession
     settings = sorted(settings)
     cuts = exact_quantiles(tiered, "raw_score", [1.0 - s for s in settings])
+    points = sorted({cut for cut in cuts if cut is not None})
+    groups = tiered.groupBy(place_among(F.col("raw_score"), points).alias("place"), F.col("rule_flag").alias("rule"), F.col("is_fraud").alias("fraud")).count().collect()
     # Cuts fall as the setting rises: a row above a cut is above those of all larger settings too.
-    first = F.lit(len(settings))
-    for place in range(len(settings) - 1, -1, -1):
-        if cuts[place] is not None:
-            first = F.when(F.col("raw_score") > F.lit(cuts[place]), place).otherwise(first)
-    counts = tiered.groupBy(first.alias("first"), F.col("rule_flag").alias("rule"), F.col("is_fraud").alias("fraud")).count().collect()
+    counts = []
+    for group in groups:
+        exceeded = (group["place"] or 0) // 2
+        counts.append(group.asDict() | {"first": cuts.index(points[exceeded - 1]) if exceeded else len(cuts)})
     out = []
     for place, setting in enumerate(settings):
         above = [r for r in counts if r["first"] <= place]

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moneytrail.functions.quantiles import exact_quantiles
@@ -67,3 +68,11 @@ def test_sample_fraction_keeps_positives_and_caps_negatives(spark):
     uncapped = sampling.sample_fraction(df, key, fraction=0.1, cap=10**9, seed=1)
     share = uncapped.where(F.col("is_fraud") == 0).count() / 19800
     assert 0.09 <= share <= 0.11
+
+
+def test_many_quantiles_are_found_by_halving(spark):
+    values = [float(i * 7919 % 5003 // 3) for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [i / 100 for i in range(101)]
+    found = exact_quantiles(df, "x", probs, accuracy=1000, max_collect=700)
+    assert found == pytest.approx(list(np.quantile(values, probs)))
