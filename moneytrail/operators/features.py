@@ -125,17 +125,13 @@ def balance_features(discrepancies: DataFrame, txn_type: str | None = None) -> D
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
     """(x - mean) / population deviation per column; 0 for a constant column.
 
-    The means and deviations are one aggregated row, joined back by broadcast.
+    The means and deviations are aggregated once and enter the plan as numbers,
+    so steps that read the rows again do not repeat the aggregation.
     A missing value becomes 0, the mean, so the forest sees complete rows.
     """
-    stats = df.agg(
-        *[F.avg(c).alias(f"_mean_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols]
-    )
-    out = df.crossJoin(F.broadcast(stats))
+    stats = df.agg(*[F.avg(c).alias(f"mean_{c}") for c in cols], *[F.stddev_pop(c).alias(f"sd_{c}") for c in cols]).first()
     z = {}
     for c in cols:
-        sd = F.col(f"_sd_{c}")
-        z[f"{c}{suffix}"] = F.coalesce(
-            F.when(sd != 0, (F.col(c) - F.col(f"_mean_{c}")) / sd).otherwise(F.lit(0.0)), F.lit(0.0)
-        )
-    return out.withColumns(z).drop(*[f"_mean_{c}" for c in cols], *[f"_sd_{c}" for c in cols])
+        mean, sd = stats[f"mean_{c}"], stats[f"sd_{c}"]
+        z[f"{c}{suffix}"] = F.coalesce((F.col(c) - F.lit(mean)) / F.lit(sd), F.lit(0.0)) if sd else F.lit(0.0)
+    return df.withColumns(z)

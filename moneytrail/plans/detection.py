@@ -24,8 +24,7 @@ from moneytrail.operators import scoring
 from moneytrail.operators.alerts import tier_summary
 from moneytrail.operators.findings import record_findings, risk_findings
 from moneytrail.sources.catalog import store_rows, lake_dir, new_stamp, newest_complete, source_dir
-from moneytrail.plans import gold
-from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows
+from moneytrail.plans.silver import reused_silver, silver_account_rows, silver_balance_rows, silver_price_rows
 
 log = logging.getLogger("moneytrail")
 
@@ -36,9 +35,12 @@ MIN_BALANCE_ROWS = 10
 
 
 def enriched_payments(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Detector input rows with corridor and queue context."""
-    corridors = marts.cross_bank_flow(txns, accounts)
-    queue = marts.investigation_queue(txns, accounts, ordered=False)
+    """Detector input rows with corridor and queue context.
+
+    Both are stored first: knowing their size, Spark need not shuffle all payments to join a small table.
+    """
+    corridors = store_rows(marts.cross_bank_flow(txns, accounts))
+    queue = store_rows(marts.investigation_queue(txns, accounts, ordered=False))
     return feat.enrich_for_scoring(marts.aml_risk_indicators(txns), corridors, queue)
 
 
@@ -50,9 +52,9 @@ def enrich_for_scoring(spark: SparkSession, root: str) -> DataFrame:
 def payment_feature_table(enriched: DataFrame, payment_format: str | None = None) -> DataFrame:
     """Features and their z-scores over the (optionally filtered) population.
 
-    The features are stored once: the population's moments and all later steps read them again.
+    The rows are stored once: the population's moments and all later steps read them again.
     """
-    return feat.standardize(store_rows(feat.payment_features(enriched, payment_format)), feat.PAYMENT_FEATURES)
+    return feat.standardize(feat.payment_features(store_rows(enriched), payment_format), feat.PAYMENT_FEATURES)
 
 
 AML_FEATURE_COLUMNS = [
@@ -103,13 +105,14 @@ def score_payments(
 ) -> DataFrame:
     """Fit the payment forest on the standardised features and score every row.
 
-    The scored rows are checkpointed (persisted) before calibration.
+    The scored rows are stored before calibration, with the columns that tiers are made from.
     """
     table = payment_feature_table(enriched, payment_format)
     forest = iforest.fit_isolation_forest(table, Z_PAYMENT, feat.PAYMENT_KEY, n_trees, sample_size, seed)
     if model_name:
         save_forest(table.sparkSession, forest, model_name)
-    return store_rows(iforest.score_isolation_forest(table, forest))
+    scored = iforest.score_isolation_forest(table, forest)
+    return store_rows(scored.select(*[c for c in scoring.PAYMENT_TIER_COLUMNS if c in scored.columns]))
 
 
 def isolation_forest_aml(spark: SparkSession, root: str) -> DataFrame:
@@ -210,8 +213,11 @@ def approx_quantile_vote_rules(spark: SparkSession, root: str, accuracy: int = 1
     )
 
 
-def record_risk_findings(spark: SparkSession, root: str, alerts: DataFrame) -> DataFrame:
-    """Store payment alerts as the findings of the newest payments snapshot, with the market stress of their days."""
+def record_risk_findings(spark: SparkSession, root: str, alerts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Store payment alerts as the findings of the newest payments snapshot, with the market stress of their days.
+
+    `txns` are the silver payments that the alerts were found in.
+    """
     run_date = tables.read(spark, root, "payments").select(F.max("load_date")).first()[0]
-    found = risk_findings(alerts, gold.transaction_market_context(spark, root))
+    found = risk_findings(alerts, marts.transaction_market_context(txns, silver_price_rows(spark, root)))
     return record_findings(found, f"{source_dir(spark, root)}/risk_findings", run_date)

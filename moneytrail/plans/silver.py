@@ -50,8 +50,8 @@ def silver_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reused_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver payments stored once in the checkpoint folder, for plans that read them several times."""
-    return store_rows(silver_transaction_rows(spark, root))
+    """Silver payments without their lineage stamps, stored once in the checkpoint folder, for plans that read them several times."""
+    return store_rows(silver_transaction_rows(spark, root).select(*pay.RAW_PAYMENT_COLUMNS, "is_cross_currency", "is_high_value_wire", "risk_flag"))
 
 
 def silver_account_rows(spark: SparkSession, root: str) -> DataFrame:
