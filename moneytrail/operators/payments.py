@@ -169,14 +169,17 @@ def dedupe_payments(df: DataFrame, key: list[str] = PAYMENT_KEY, copies_col: str
 
     NULL key parts compare equal.  The window shuffles once on the key, which is
     high-cardinality (it includes the minute and the amount), so a busy sender
-    account does not concentrate rows in one task.  With `copies_col` set, the
-    number of input rows merged into each survivor is returned as well.
+    account does not concentrate rows in one task.  The survivor is the row with
+    none before it: few keys repeat, so looking for the first row of each key
+    in every input partition, as Spark does for ranks, would only sort twice.
+    With `copies_col` set, the number of input rows merged into each survivor is
+    returned as well.
     """
     w = Window.partitionBy(*key).orderBy(*survivor_order())
-    out = df.withColumn("_pick", F.row_number().over(w))
+    out = df.withColumn("_before", F.lag(F.lit(1)).over(w))
     if copies_col:
         out = out.withColumn(copies_col, F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    return out.where(F.col("_pick") == 1).drop("_pick")
+    return out.where(F.col("_before").isNull()).drop("_before")
 
 
 def stamp_lineage(df: DataFrame, version: str = "v2.0") -> DataFrame:
