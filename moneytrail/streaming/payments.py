@@ -338,10 +338,10 @@ def frozen_payment_model(spark: SparkSession, txns: DataFrame, accounts: DataFra
         *[F.stddev_pop(c).alias(f"sd_{c}") for c in feat.PAYMENT_FEATURES],
         F.avg("amount").alias("mean_amount"),
     ).first().asDict()
-    table = store_rows(_standardize_frozen(features, moments))
+    table = _standardize_frozen(features, moments)
     z_cols = [f"{c}_z" for c in feat.PAYMENT_FEATURES]
     forest = iforest.fit_isolation_forest(table, z_cols, feat.PAYMENT_KEY, seed=seed)
-    scored = store_rows(iforest.score_isolation_forest(table, forest))
+    scored = store_rows(iforest.score_isolation_forest(table, forest).select("raw_score"))
     lo_hi = scored.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).first()
     (cut,) = exact_quantiles(scored, "raw_score", [1 - 0.013])
     frozen = dict(moments, lo=lo_hi["lo"], hi=lo_hi["hi"], cut=cut)
