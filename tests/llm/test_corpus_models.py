@@ -166,3 +166,18 @@ def test_quality_of_held_out_documents(spark):
     odd = quality.score_quality(spark.createDataFrame([(None,), ("",)], "text string"), model).collect()
     assert odd[0].score == odd[1].score and 0 <= odd[0].score <= 1
     assert quality.learn_quality(docs.limit(0)).score(quality.features("x")[None])[0] == quality.CUT
+
+
+def test_quality_is_learned_from_all_pairs_of_labelled_documents(spark):
+    draw = random.Random(5)
+    rows = [(i, invented(draw, draw.randrange(3, 30)) + "!" * draw.randrange(4), 0) for i in range(3300)]
+    rows += [(i, invented(draw, draw.randrange(10, 60)) + "." * draw.randrange(3), 1) for i in range(3300, 3360)]
+    model = quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    x, good = np.stack([quality.features(text) for _, text, _ in rows]), np.array([label == 1 for _, _, label in rows])
+    assert np.allclose(model.middle, x.mean(axis=0))
+    strengths = model.strength(x)
+    assert (strengths < model.cut).sum() == 3300
+    lost = 1 / (1 + np.exp(strengths[good][:, None] - strengths[~good]))
+    scaled = model.scaled(x)
+    slope = lost.mean(axis=1) @ scaled[good] / 60 - lost.mean(axis=0) @ scaled[~good] / 3300 - quality.PENALTY * model.weights
+    assert np.abs(slope).max() < 1e-3
