@@ -84,3 +84,19 @@ def test_query_over_landed_documents(spark, folder):
     assert out.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     rows = [(*r[:-1], hashlib.sha256(r[-1].encode()).hexdigest() if r[-1] else "") for r in expected([tuple(d) for d in docs])]
     assert sorted((tuple(r) for r in out.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_segments_are_encoded_together():
+    sides = alignment.byte_level_side(default_vocabulary()), alignment.piece_side(PIECES)
+    segments = [f" word{i}" for i in range(500)] + [" end ", " \n", " odd▁sign", "  two spaces", " ", " last"]
+    for side in sides:
+        single, asked = side.encode(segments), []
+        encode = side.encode
+        side.encode = lambda texts, encode=encode, asked=asked: asked.append(len(texts)) or encode(texts)
+        together = alignment.Encoded(side)
+        together.add(segments)
+        whole = [b"".join(side.labels[i] for i in ids) == text.encode() for ids, text in zip(single, segments, strict=True)]
+        assert together.whole.tolist() == whole
+        assert together.ids.tolist() == [i for ids, given in zip(single, whole, strict=True) if given for i in ids]
+        assert together.lengths.tolist() == [len(ids) * given for ids, given in zip(single, whole, strict=True)]
+        assert sum(asked) < len(segments) / 3
